@@ -1,0 +1,41 @@
+"""Joins against small configuration tables (radars, watched segments).
+
+A configuration table is broadcast only after its row count has been
+checked; beyond the limit it is split by a hash of its key into chunks of
+about ``max_rows`` rows, each broadcast and joined on its own, so no task
+ever holds more than a bounded slice of the configuration.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest configuration table broadcast in one piece.
+MAX_BROADCAST_ROWS = 10000
+
+
+def join_config(facts: DataFrame, config: DataFrame, condition_for, key: str,
+                how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``facts`` to a small ``config`` table on ``condition_for(facts, config)``.
+
+    ``config`` is counted first.  Up to ``max_rows`` rows it is broadcast
+    whole.  Larger tables are split on ``key`` into hash chunks that are
+    joined one by one and unioned (inner joins only: every fact row meets
+    every configuration row in exactly one chunk).
+    """
+    n = config.count()
+    if n <= max_rows:
+        small = F.broadcast(config)
+        return facts.join(small, condition_for(facts, small), how)
+    if how != "inner":
+        raise ValueError("configuration tables above the broadcast limit support inner joins only")
+    chunks = (n + max_rows - 1) // max_rows
+    tagged = config.withColumn("_chunk", F.pmod(F.xxhash64(F.col(key)), F.lit(chunks)))
+    parts = []
+    for i in range(chunks):
+        small = F.broadcast(tagged.where(F.col("_chunk") == i).drop("_chunk"))
+        parts.append(facts.join(small, condition_for(facts, small), "inner"))
+    return reduce(DataFrame.unionByName, parts)
