@@ -17,6 +17,8 @@ from roadwatch.operators import filters
 from roadwatch.operators.joins import join_config
 from roadwatch.plans import params
 from roadwatch.schema import EASTBOUND
+from roadwatch.session import scratch_path
+from roadwatch.sources.sinks import read_csv_lines, write_csv
 from roadwatch.sources.tables import read_radar_settings, read_reports
 
 RADAR_PARAMETERS = ("start_segment", "end_segment", "speed_limit", "window_seconds")
@@ -145,6 +147,12 @@ def repeat_speeders(reports: DataFrame, start_segment: int, end_segment: int, sp
     )
 
 
+def write_speed_radar_csv(radar_result: DataFrame, path: str) -> None:
+    """Write radar results as the headerless CSV lines the original job prints,
+    e.g. ``3605,2,3,[0 - 51004 - 0]``; refuses an existing folder."""
+    write_csv(radar_result, path, ["first_time", "xway", "report_count", "vids"])
+
+
 def _standard(fn, spark, folder):
     return fn(read_reports(spark, folder), params.RADAR_START_SEGMENT, params.RADAR_END_SEGMENT,
               params.RADAR_SPEED_LIMIT, params.RADAR_WINDOW_SECONDS)
@@ -162,6 +170,13 @@ def run_repeat_speeders(spark: SparkSession, folder: str) -> DataFrame:
     return _standard(repeat_speeders, spark, folder)
 
 
+def run_render_speed_radar_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the standard radar's CSV to a fresh folder and read its lines back."""
+    out = scratch_path(spark, "speed-radar-csv")
+    write_speed_radar_csv(_standard(speed_radar, spark, folder), out)
+    return read_csv_lines(spark, out)
+
+
 def run_radar_fleet(spark: SparkSession, folder: str) -> DataFrame:
     return radar_fleet(read_reports(spark, folder), read_radar_settings(spark, folder))
 
@@ -190,6 +205,10 @@ WHERE dir = 0 AND seg BETWEEN 40 AND 49 AND speed > 80
 GROUP BY CAST(floor("time" / 300) AS BIGINT), xway
 """
 
+RENDER_SPEED_RADAR_CSV_SQL = """
+SELECT concat_ws(',', first_time, xway, report_count, vids) AS csv_line FROM (""" + SPEED_RADAR_SQL + """)
+"""
+
 RADAR_FLEET_SQL = """
 WITH radars AS (
   SELECT * FROM radar_settings

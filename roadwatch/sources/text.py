@@ -52,14 +52,20 @@ def read_raw_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
-    """Add 1-based ``line_no`` within each file to the output of :func:`read_raw_lines`."""
+def number_lines(raw: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Add 1-based ``line_no`` within each file to the output of :func:`read_raw_lines`.
+
+    ``rows`` (default: all of ``raw``) may be any subset of ``raw`` with its
+    bookkeeping columns, e.g. only the lines that failed to decode; the
+    split counts always come from all of ``raw``.
+    """
+    rows = raw if rows is None else rows
     splits = raw.groupBy("_fp", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first")
     )
     before = Window.partitionBy("_fp").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = raw.join(splits.drop("_n"), on=["_fp", "_block"])
+    numbered = rows.join(splits.drop("_n"), on=["_fp", "_block"])
     return numbered.withColumn(
         "line_no", (F.col("_before") + F.col("_rid") - F.col("_first") + F.lit(1)).cast("int")
     )
@@ -71,10 +77,14 @@ def scan_text_lines(spark: SparkSession, root: str) -> DataFrame:
     ``path`` is relative to ``root`` (e.g. ``incoming/b00017/collector-003.csv``)
     and ``line_no`` is 1-based within each file; the text is kept exactly.
     """
-    marker = _path_part(root) + "/"
     numbered = number_lines(read_raw_lines(spark, root))
-    rel = F.expr(f"substring(_fp, locate('{_sql_str(marker)}', _fp) + {len(marker)})")
-    return numbered.select(rel.alias("path"), "line_no", "line")
+    return numbered.select(relative_path(root).alias("path"), "line_no", "line")
+
+
+def relative_path(root: str):
+    """Column: the ``_fp`` file URI with everything up to ``root/`` removed."""
+    marker = _path_part(root) + "/"
+    return F.expr(f"substring(_fp, locate('{_sql_str(marker)}', _fp) + {len(marker)})")
 
 
 def _sql_str(s: str) -> str:
