@@ -177,8 +177,18 @@ def run_render_speed_radar_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_lines(spark, out)
 
 
+def radar_fleet_job(reports: DataFrame, settings: DataFrame, output_path: str, rejects_path: str) -> None:
+    """Run every usable radar into one Parquet result set and list the
+    unusable settings, with their ids and reasons, beside it."""
+    radar_settings_rejects(settings).write.mode("errorifexists").parquet(rejects_path)
+    radar_fleet(reports, settings).write.mode("errorifexists").parquet(output_path)
+
+
 def run_radar_fleet(spark: SparkSession, folder: str) -> DataFrame:
-    return radar_fleet(read_reports(spark, folder), read_radar_settings(spark, folder))
+    """The fleet job into fresh folders under the checkpoint root; returns the results."""
+    out = scratch_path(spark, "radar-fleet")
+    radar_fleet_job(read_reports(spark, folder), read_radar_settings(spark, folder), f"{out}/results", f"{out}/rejects")
+    return spark.read.parquet(f"{out}/results")
 
 
 def run_radar_settings_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,3 +71,11 @@ def exit_lane_counts_zero_lateness_stream(lines: DataFrame) -> DataFrame:
     """
     reports = decode_line_stream(lines).where(F.col("lane") == EXIT_LANE)
     return exit_lane_counts_stream(with_event_time(reports, 0))
+
+
+def dropped_line_count(lines: DataFrame, result: DataFrame) -> int:
+    """Late lines a zero-lateness exit-lane stream dropped: valid exit-lane
+    lines received minus the lines its emitted windows counted."""
+    received = decode_line_stream(lines).where(F.col("lane") == EXIT_LANE).count()
+    counted = result.agg(F.sum("report_count")).first()[0] or 0
+    return received - counted

@@ -99,3 +99,12 @@ def test_zero_lateness_line_stream(spark, scratch):
     run_available(exit_lane_counts_zero_lateness_stream(line_stream(spark, src, 1)), out, ck, strict_late_drop=True)
     got = sorted((r.first_time, r.report_count) for r in spark.read.parquet(out).collect())
     assert got == [(10, 1), (3650, 2)]
+
+
+def test_dropped_line_count(spark):
+    from roadwatch.streaming.ingest import dropped_line_count
+    # Lines made up for the test: three valid exit lines, one of them not counted.
+    lines = spark.createDataFrame([(0, "a", 1, "10,1,50,0,4,0,52,1"), (0, "a", 2, "20,1,50,0,4,0,52,1"),
+                                   (1, "b", 1, "30,1,50,0,4,0,52,1"), (1, "b", 2, "bad")], LINE_SCHEMA)
+    result = spark.createDataFrame([(10, 0, 4, 2)], "first_time long, xway int, lane int, report_count long")
+    assert dropped_line_count(lines, result) == 1
