@@ -22,11 +22,37 @@ from pyspark.sql import functions as F
 
 from roadwatch.schema import REPORT_COLUMNS
 
-# Eight signed integer fields, then either the end of the line or a comma
-# and anything at all.  \z (not $) so a trailing line terminator never
-# passes as the end of the eighth field; (?s) lets ignored fields hold any
-# character.
-VALID_LINE_PATTERN = r"(?s)^[+-]?\p{Nd}+(,[+-]?\p{Nd}+){7}(,.*)?\z"
+def _at_most(bound: int) -> str:
+    """Regex for a digit string (no leading zeros required) whose value is <= bound.
+
+    Built from the bound's digits: any shorter number, or an equal-length
+    number that is smaller at its first differing digit, or the bound itself.
+    """
+    digits = str(bound)
+    k = len(digits)
+    alts = [rf"[0-9]{{1,{k - 1}}}"] if k > 1 else []
+    for i, d in enumerate(digits):
+        if d != "0":
+            rest = k - i - 1
+            tail = rf"[0-9]{{{rest}}}" if rest else ""
+            alts.append(f"{digits[:i]}[0-{int(d) - 1}]{tail}")
+    alts.append(digits)
+    return "(?:" + "|".join(alts) + ")"
+
+
+def _signed_field(bits: int) -> str:
+    """One field: optional sign, digits, value within the signed ``bits``-bit range."""
+    high = 2 ** (bits - 1)
+    return rf"(?:\+?0*{_at_most(high - 1)}|-0*{_at_most(high)})"
+
+
+# The whole rule as one pattern over a line whose digits are already ASCII:
+# a 64-bit field, seven 32-bit fields, then the end of the line or a comma
+# and anything at all.  \z (not $) so a trailing line terminator never passes
+# as the end of the eighth field; (?s) lets ignored fields hold any character.
+VALID_LINE_PATTERN = (
+    "(?s)^" + _signed_field(64) + "(?:," + _signed_field(32) + "){7}(?:,.*)?\\z"
+)
 
 
 def _unicode_digit_table() -> tuple[str, str]:
@@ -62,18 +88,17 @@ def field_values(line) -> list[Column]:
     out = []
     for i, name in enumerate(REPORT_COLUMNS):
         target = "long" if name == "time" else "int"
-        out.append(parts.getItem(i).try_cast(target).alias(name))
+        out.append(F.get(parts, F.lit(i)).try_cast(target).alias(name))
     return out
 
 
 def line_is_valid(line) -> Column:
-    """True when the line decodes under the strict rule; never null."""
-    line = _col(line)
-    fits = [v.isNotNull() for v in field_values(line)]
-    ok = line.rlike(VALID_LINE_PATTERN)
-    for f in fits:
-        ok = ok & f
-    return F.coalesce(ok, F.lit(False))
+    """True when the line decodes under the strict rule; never null.
+
+    A single regular expression (sign, digits and range of every field), so
+    filtering on validity does not split or convert anything.
+    """
+    return F.coalesce(ascii_digits(_col(line)).rlike(VALID_LINE_PATTERN), F.lit(False))
 
 
 def decoded_report(line) -> Column:

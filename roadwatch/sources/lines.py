@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.functions.decode import decoded_report, decoded_report_or_fail, line_is_valid
+from roadwatch.functions.decode import decoded_report_or_fail, field_values, line_is_valid
 from roadwatch.schema import REPORT_COLUMNS
 
 ON_INVALID = ("drop", "fail")
@@ -26,8 +26,9 @@ def decode_lines(lines: DataFrame, keep: list[str] | tuple = (), on_invalid: str
         origin = F.concat_ws(":", *[F.col(c).cast("string") for c in origin_cols]) if origin_cols else None
         rec = decoded_report_or_fail(F.col("line"), origin)
         return lines.select(*keep, rec.alias("_r")).select(*keep, *[F.col(f"_r.{c}").alias(c) for c in REPORT_COLUMNS])
-    rec = lines.select(*keep, decoded_report(F.col("line")).alias("_r"))
-    return rec.where(F.col("_r").isNotNull()).select(*keep, *[F.col(f"_r.{c}").alias(c) for c in REPORT_COLUMNS])
+    # Validity is one regular expression; the fields are split and converted
+    # only for the lines that pass it.
+    return lines.where(line_is_valid(F.col("line"))).select(*keep, *field_values(F.col("line")))
 
 
 def reject_lines(lines: DataFrame, keep: list[str] | tuple = ("path", "line_no", "line")) -> DataFrame:

@@ -19,15 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.functions.decode import decoded_report
 from roadwatch.schema import EXIT_LANE, REPORT_COLUMNS
+from roadwatch.sources.lines import decode_lines
 from roadwatch.streaming.queries import exit_lane_counts_stream
 from roadwatch.streaming.source import with_event_time
 
 
 def decode_line_stream(lines: DataFrame) -> DataFrame:
     """Typed reports (with batch, path, line_no) of the lines that decode."""
-    rec = lines.select("batch", "path", "line_no", decoded_report(F.col("line")).alias("_r"))
-    return rec.where(F.col("_r").isNotNull()).select(
-        "batch", "path", "line_no", *[F.col(f"_r.{c}").alias(c) for c in REPORT_COLUMNS])
+    return decode_lines(lines, keep=("batch", "path", "line_no"))
 
 
 def _write_epoch(reports_path: str, quarantine_path: str):
