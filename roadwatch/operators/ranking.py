@@ -40,11 +40,17 @@ def fastest_per_group(averages: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def ties_per_group(averages: DataFrame, keys: list[str]) -> DataFrame:
-    """Every vehicle sharing its group's highest avg_speed, with ``tied`` = their number."""
-    top = averages.groupBy(*keys).agg(F.max("avg_speed").alias("_max"))
-    winners = averages.join(top, on=keys).where(F.col("avg_speed") == F.col("_max")).drop("_max")
-    counts = winners.groupBy(*keys).agg(F.count(F.lit(1)).alias("tied"))
-    return winners.join(counts, on=keys)
+    """Every vehicle sharing its group's highest avg_speed, with ``tied`` = their number.
+
+    Vehicles are counted per (group, avg_speed) value first; the group's
+    maximum and how many vehicles hold it then come from that small table,
+    and one join picks the winners out of the averages.
+    """
+    per_value = averages.groupBy(*keys, "avg_speed").agg(F.count(F.lit(1)).alias("_n"))
+    top = per_value.groupBy(*keys).agg(
+        F.max("avg_speed").alias("_max"), F.max_by("_n", "avg_speed").alias("tied"))
+    winners = averages.join(top, on=keys).where(F.col("avg_speed") == F.col("_max"))
+    return winners.drop("_max")
 
 
 def top_k_per_group(averages: DataFrame, keys: list[str], k: int, salt_buckets: int = 32) -> DataFrame:

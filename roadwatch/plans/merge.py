@@ -74,8 +74,11 @@ class MergedTable:
         finally:
             partial.unpersist()
         if hours:
-            touched = self.spark.read.parquet(self.partials_path).where(F.col("hour").isin(hours)) \
-                .withColumn("hour", F.col("hour").cast("long"))
+            # Read only the touched hour folders, with the schema known from the
+            # partial just written, so no other partition is listed or inferred.
+            schema = partial.schema
+            touched = (self.spark.read.option("basePath", self.partials_path).schema(schema)
+                       .parquet(*[f"{self.partials_path}/hour={h}" for h in hours]))
             self._overwrite_partitions(self.spec.merge(touched), self.results_path, ["hour"])
         ledger = self.spark.createDataFrame([(int(batch), len(hours))], "batch int, hours_touched int") \
             .withColumn("applied_at", F.current_timestamp())
