@@ -16,7 +16,6 @@ from roadwatch.functions.time import window_index
 from roadwatch.operators import filters
 from roadwatch.operators.joins import join_config
 from roadwatch.plans import params
-from roadwatch.schema import EASTBOUND
 from roadwatch.session import scratch_path
 from roadwatch.sources.sinks import read_csv_lines, write_csv
 from roadwatch.sources.tables import read_radar_settings, read_reports

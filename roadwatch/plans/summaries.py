@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadwatch.functions.aggregates import credited_xway, first_time, report_count, time_xway_order
-from roadwatch.functions.time import event_time, hour_of, window_index, window_start
+from roadwatch.functions.aggregates import report_count, time_xway_order
+from roadwatch.functions.time import event_time, hour_of, window_start
 from roadwatch.operators.sketches import distinct_estimate, quantile_estimates
 from roadwatch.plans import params
 from roadwatch.schema import EASTBOUND, EXIT_LANE, HOUR_SECONDS

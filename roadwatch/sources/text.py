@@ -12,8 +12,8 @@ lines.  Line numbers are rebuilt without gathering a file in one task:
    per file split, so adaptive execution broadcasts it once it sees it is
    small.
 
-Only ``\n`` ends a line: a carriage return before it stays part of the
-line, as do blank and whitespace-only lines.
+Only a line feed ends a line: a carriage return before it stays part of
+the line, as do blank and whitespace-only lines.
 """
 
 from __future__ import annotations

@@ -108,3 +108,18 @@ def test_dropped_line_count(spark):
                                    (1, "b", 1, "30,1,50,0,4,0,52,1"), (1, "b", 2, "bad")], LINE_SCHEMA)
     result = spark.createDataFrame([(10, 0, 4, 2)], "first_time long, xway int, lane int, report_count long")
     assert dropped_line_count(lines, result) == 1
+
+
+def test_continuous_run_emits_closed_windows(spark, scratch):
+    from roadwatch.streaming.runner import start
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    append(spark, REPORTS[:10], src)
+    query = start(SQ.exit_lane_counts_stream(with_event_time(report_stream(spark, src), 0)), out, ck, "1 second")
+    try:
+        query.processAllAvailable()
+        append(spark, REPORTS[10:], src)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = Counter(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == Counter([(10, 0, 4, 3), (130, 1, 4, 1)])
