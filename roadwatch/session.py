@@ -34,14 +34,17 @@ def build_session(app_name: str = "roadwatch", master: str | None = None, conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with
+    ``SparkContext.setCheckpointDir``).
 
-    Raises when the setting is missing: a job must not fall back to a folder
-    that only one machine can see.
+    Raises when neither is set: a job must not fall back to a folder that
+    only one machine can see.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
     if spark.sparkContext.getCheckpointDir() is None:
