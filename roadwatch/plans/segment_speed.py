@@ -19,6 +19,7 @@ from roadwatch.operators import filters
 from roadwatch.operators.joins import join_config
 from roadwatch.operators.ranking import fastest_per_group, ties_per_group, top_k_per_group
 from roadwatch.plans import params
+from roadwatch.session import materialize
 from roadwatch.sources.tables import read_reports, read_segment_watches
 
 
@@ -55,7 +56,7 @@ def segment_fastest_vehicle(reports: DataFrame, segment: int) -> DataFrame:
 
 def segment_fastest_ties(reports: DataFrame, segment: int) -> DataFrame:
     """(hour, xway, vid, avg_speed, tied): every vehicle sharing the hourly maximum."""
-    ties = ties_per_group(segment_averages(reports, segment), ["hour", "xway"])
+    ties = ties_per_group(materialize(segment_averages(reports, segment)), ["hour", "xway"])
     return ties.select("hour", "xway", "vid", "avg_speed", "tied")
 
 
@@ -104,7 +105,7 @@ def segment_watch_job(reports: DataFrame, watches: DataFrame) -> DataFrame:
     usable = watches.where(F.col("segment").isNotNull()).select("watch_id", "segment")
     segs = usable.select(F.col("segment").alias("_seg")).distinct()
     watched = join_config(reports, segs, lambda f, c: f["seg"] == c["_seg"], key="_seg", how="left_semi")
-    averages = vehicle_hour_averages(watched, extra_keys=("seg",))
+    averages = materialize(vehicle_hour_averages(watched, extra_keys=("seg",)))
     best = fastest_per_group(averages, ["seg", "hour", "xway"]).select(
         "seg", "hour", "xway", F.col("vid").alias("_best_vid"))
     flagged = averages.join(best, on=["seg", "hour", "xway"], how="left").withColumn(

@@ -60,3 +60,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's use."""
     return f"{checkpoint_root(spark)}/roadwatch-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return the stored copy.
+
+    For an intermediate result that several branches of one query read:
+    Spark would otherwise recompute it per branch whenever column pruning
+    makes the branches differ.  The copy is reliable (survives executor
+    loss) and cuts the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
