@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadwatch.functions.decode import ASCII_DIGITS, UNICODE_DIGITS, field_values, line_is_valid
+from roadwatch.functions.decode import ASCII_DIGITS, UNICODE_DIGITS, line_is_valid
 from roadwatch.functions.time import floor_div
 from roadwatch.plans.exit_lane import exit_lane_counts
-from roadwatch.schema import HOUR_SECONDS, REPORT_COLUMNS
+from roadwatch.schema import HOUR_SECONDS
 from roadwatch.session import scratch_path
 from roadwatch.sources.lines import decode_lines, reject_lines
 from roadwatch.sources.tables import read_report_lines
@@ -33,25 +33,12 @@ def report_line_rejects(lines: DataFrame) -> DataFrame:
 def ingest_report_lines(lines: DataFrame, reports_path: str, quarantine_path: str) -> None:
     """Write typed reports (with path, line_no) and the quarantine as Parquet tables.
 
-    The decode result is computed once per line: it is kept as a nullable
-    struct and persisted for the two writes (a lost executor only recomputes
-    its own partitions from the source).
+    Two independent passes over the lines, one per table: validity is a
+    single pattern match, so reading the input again costs less than
+    caching all of it between the writes.
     """
-    decoded = lines.select("batch", "path", "line_no", "line",
-                           F.when(line_is_valid("line"), F.struct(*_fields("line"))).alias("_r"))
-    decoded = decoded.persist()
-    try:
-        reports = decoded.where(F.col("_r").isNotNull()).select(
-            "path", "line_no", *[F.col(f"_r.{c}").alias(c) for c in REPORT_COLUMNS])
-        reports.write.mode("errorifexists").parquet(reports_path)
-        quarantine = decoded.where(F.col("_r").isNull()).select("batch", "path", "line_no", "line")
-        quarantine.write.mode("errorifexists").parquet(quarantine_path)
-    finally:
-        decoded.unpersist()
-
-
-def _fields(line):
-    return field_values(F.col(line))
+    decode_lines(lines, keep=("path", "line_no")).write.mode("errorifexists").parquet(reports_path)
+    reject_lines(lines, keep=("batch", "path", "line_no", "line")).write.mode("errorifexists").parquet(quarantine_path)
 
 
 def batch_quality_counts(lines: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ an existing folder.  Invalid lines either stop the job (``on_invalid="fail"``)
 or go to a quarantine table with their file and line number
 (``"quarantine"``).
 
-In quarantine mode the text is scanned once: the decoded lines are
-persisted for the result and the quarantine (a lost executor recomputes
-only its own partitions), and only the rejected lines are numbered.
+In quarantine mode the text is scanned once: every line is decoded into a
+staged Parquet table in the shared checkpoint folder (typed fields for valid
+lines, the text and position for invalid ones).  The result reads the typed
+columns, the quarantine the rejected lines and the per-split line counts
+that number them; nothing is cached in executor memory.
 """
 
 from __future__ import annotations
@@ -16,13 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.functions.decode import decoded_report, decoded_report_or_fail
+from roadwatch.functions.decode import decoded_report_or_fail, field_values, line_is_valid
 from roadwatch.operators import filters
 from roadwatch.operators.ranking import fastest_per_group
 from roadwatch.plans.exit_lane import exit_lane_counts
 from roadwatch.plans.radar import check_radar, speed_radar
 from roadwatch.plans.segment_speed import segment_averages
 from roadwatch.schema import REPORT_COLUMNS
+from roadwatch.session import materialize, scratch_path
 from roadwatch.sources.sinks import read_csv, write_csv
 from roadwatch.sources.text import number_lines, read_raw_lines, relative_path
 
@@ -43,26 +46,30 @@ class DecodedFiles:
         self.on_invalid = on_invalid
         raw = read_raw_lines(spark, input_root)
         if on_invalid == "fail":
-            self._raw = None
+            self._staged = None
             rec = decoded_report_or_fail(F.col("line"), relative_path(input_root))
             self.reports = raw.select(rec.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in REPORT_COLUMNS])
         else:
-            self._raw = raw.withColumn("_r", decoded_report(F.col("line"))).persist()
-            self.reports = self._raw.where(F.col("_r").isNotNull()).select(
-                *[F.col(f"_r.{c}").alias(c) for c in REPORT_COLUMNS])
+            path = scratch_path(spark, "decoded-lines")
+            valid = line_is_valid(F.col("line"))
+            fields = [F.when(valid, v).alias(c) for c, v in zip(REPORT_COLUMNS, field_values(F.col("line")))]
+            raw.select("_fp", "_block", "_rid", valid.alias("_valid"), *fields,
+                       F.when(~valid, F.col("line")).alias("line")) \
+                .write.mode("errorifexists").parquet(path)
+            self._staged = spark.read.parquet(path)
+            self.reports = self._staged.where(F.col("_valid")).select(*REPORT_COLUMNS)
 
     def write_quarantine(self, path: str) -> None:
         """Write rejected lines as (path, line_no, line) Parquet; no-op in fail mode."""
-        if self._raw is None:
+        if self._staged is None:
             return
-        rejected = self._raw.where(F.col("_r").isNull())
-        numbered = number_lines(self._raw, rejected)
+        rejected = self._staged.where(~F.col("_valid"))
+        numbered = number_lines(self._staged.select("_fp", "_block", "_rid"), rejected)
         numbered.select(relative_path(self.root).alias("path"), "line_no", "line") \
             .write.mode("errorifexists").parquet(path)
 
     def close(self) -> None:
-        if self._raw is not None:
-            self._raw.unpersist()
+        """Nothing is held in memory; the staged table stays in the checkpoint folder."""
 
 
 def _check_mode(on_invalid: str, quarantine_path: str | None) -> None:
@@ -105,14 +112,14 @@ def segment_speed_job(spark: SparkSession, input_root: str, averages_path: str,
     """Per-vehicle hourly averages in one segment and the fastest vehicle per
     expressway and hour, as two CSV folders.
 
-    The averages are computed once and checkpointed to the shared checkpoint
+    The averages are computed once and stored in the shared checkpoint
     folder; both outputs read that copy.
     """
     filters.require_int("segment", segment)
     _check_mode(on_invalid, quarantine_path)
     files = DecodedFiles(spark, input_root, on_invalid)
     try:
-        averages = segment_averages(files.reports, segment).checkpoint(eager=True)
+        averages = materialize(segment_averages(files.reports, segment))
         write_csv(filters.vehicle_speed(averages), averages_path, VEHICLE_SPEED_COLUMNS)
         fastest = fastest_per_group(averages, ["hour", "xway"])
         write_csv(filters.vehicle_speed(fastest), fastest_path, VEHICLE_SPEED_COLUMNS)
