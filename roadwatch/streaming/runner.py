@@ -28,26 +28,40 @@ def _writer(result: DataFrame, output_path: str, checkpoint_path: str, query_nam
 _ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
+def _with_start_conf(spark, settings: dict, start_fn):
+    """Start a query with some session settings in force; the query captures
+    them at start (and its checkpoint keeps them), the session gets its
+    previous values back."""
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        return start_fn()
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def run_available(result: DataFrame, output_path: str, checkpoint_path: str,
-                  query_name: str | None = None, strict_late_drop: bool = False) -> StreamingQuery:
+                  query_name: str | None = None, strict_late_drop: bool = False,
+                  state_partitions: int | None = None) -> StreamingQuery:
     """Process all input available now, append closed windows, then stop.
 
     ``strict_late_drop`` (single stateful operator only) drops a late row
-    against the watermark of all earlier micro-batches; the setting is
-    captured when the query starts and restored for the session afterwards.
+    against the watermark of all earlier micro-batches.  ``state_partitions``
+    sets the number of state-store partitions when the checkpoint is new
+    (later restarts keep the checkpoint's number).
     """
-    spark = result.sparkSession
-    previous = spark.conf.get(_ALLOW_MULTIPLE, None)
+    settings = {}
     if strict_late_drop:
-        spark.conf.set(_ALLOW_MULTIPLE, "false")
-    try:
-        query = _writer(result, output_path, checkpoint_path, query_name).trigger(availableNow=True).start()
-    finally:
-        if strict_late_drop:
-            if previous is None:
-                spark.conf.unset(_ALLOW_MULTIPLE)
-            else:
-                spark.conf.set(_ALLOW_MULTIPLE, previous)
+        settings[_ALLOW_MULTIPLE] = "false"
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(int(state_partitions))
+    writer = _writer(result, output_path, checkpoint_path, query_name).trigger(availableNow=True)
+    query = _with_start_conf(result.sparkSession, settings, writer.start)
     query.awaitTermination()
     return query
 
