@@ -54,7 +54,7 @@ def exit_lane_distinct_vehicles(reports: DataFrame) -> DataFrame:
             F.countDistinct("vid").alias("vehicles"),
             report_count().alias("reports"),
         )
-        .drop("_hour")
+        .select("first_time", "xway", "vehicles", "reports")
     )
 
 
