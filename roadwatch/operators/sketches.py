@@ -31,9 +31,10 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, max_error_share: fl
     """
     if not 0 < max_error_share < min_share < 1:
         raise ValueError("need 0 < max_error_share < min_share < 1")
-    # The sketch's worst-case error is about 3.5 * rows / tracked items.
+    # The sketch's worst-case error is about 3.5 * rows / tracked items; track twice
+    # what the bound needs so the error stays well inside max_error_share / 2.
     tracked = 1
-    while 3.5 / tracked > max_error_share / 2:
+    while 3.5 / tracked > max_error_share / 4:
         tracked *= 2
     # More than 1 / (bar) values cannot all reach the bar.
     bar = min_share - max_error_share / 2
