@@ -19,20 +19,18 @@ the line, as do blank and whitespace-only lines.
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 def _path_part(root: str) -> str:
-    """The path of a folder URI without scheme and authority."""
+    """The decoded path of a folder (plain path or URI) without scheme and authority."""
     root = root.rstrip("/")
-    m = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*(/.*)$", root)
+    m = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*(/.*)$", root) or re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:(/.*)$", root)
     if m:
-        return m.group(1)
-    m = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:(/.*)$", root)
-    if m:
-        return m.group(1)
+        return unquote(m.group(1))
     return root
 
 
@@ -82,9 +80,18 @@ def scan_text_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def relative_path(root: str):
-    """Column: the ``_fp`` file URI with everything up to ``root/`` removed."""
-    marker = _path_part(root) + "/"
-    return F.expr(f"substring(_fp, locate('{_sql_str(marker)}', _fp) + {len(marker)})")
+    """Column: the ``_fp`` file URI decoded, with everything up to ``root/`` removed.
+
+    File URIs percent-encode characters such as spaces; a literal ``+`` is
+    protected before decoding.  A file outside ``root`` keeps its full path.
+    """
+    marker = _sql_str(_path_part(root) + "/")
+    decoded = f"url_decode(replace(_fp, '+', '%2B'))"
+    return F.expr(
+        f"CASE WHEN locate('{marker}', {decoded}) > 0 "
+        f"THEN substring({decoded}, locate('{marker}', {decoded}) + char_length('{marker}')) "
+        f"ELSE {decoded} END"
+    )
 
 
 def _sql_str(s: str) -> str:

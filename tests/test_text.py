@@ -79,3 +79,11 @@ def test_radar_parameters_checked_before_reading(spark, scratch):
     from roadwatch.plans.jobs import speed_radar_job
     with pytest.raises(ValueError):
         speed_radar_job(spark, f"{scratch}/does-not-exist", f"{scratch}/out", 40, 49, None, 300, f"{scratch}/q")
+
+
+def test_paths_with_spaces_plus_and_percent(spark, scratch):
+    # File and folder names made up for the test; file URIs percent-encode some of these characters.
+    root = f"{scratch}/drop zone+1"
+    write_files(root, {"in dir/a b+c%d é.csv": ["1", "2"]})
+    got = sorted(tuple(r) for r in scan_text_lines(spark, root).collect())
+    assert got == [("in dir/a b+c%d é.csv", 1, "1"), ("in dir/a b+c%d é.csv", 2, "2")]
