@@ -28,7 +28,7 @@ def _writer(result: DataFrame, output_path: str, checkpoint_path: str, query_nam
 _ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
-def _with_start_conf(spark, settings: dict, start_fn):
+def start_with_settings(spark, settings: dict, start_fn):
     """Start a query with some session settings in force; the query captures
     them at start (and its checkpoint keeps them), the session gets its
     previous values back."""
@@ -61,7 +61,7 @@ def run_available(result: DataFrame, output_path: str, checkpoint_path: str,
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(int(state_partitions))
     writer = _writer(result, output_path, checkpoint_path, query_name).trigger(availableNow=True)
-    query = _with_start_conf(result.sparkSession, settings, writer.start)
+    query = start_with_settings(result.sparkSession, settings, writer.start)
     query.awaitTermination()
     return query
 

@@ -123,3 +123,15 @@ def test_continuous_run_emits_closed_windows(spark, scratch):
         query.stop()
     got = Counter(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == Counter([(10, 0, 4, 3), (130, 1, 4, 1)])
+
+
+def test_single_read_feeds_both_segment_outputs(spark, scratch):
+    from roadwatch.streaming.dual import read_segment_speed_stream_outputs, segment_speed_stream_job
+    src = f"{scratch}/src"
+    for b in (REPORTS[:8], REPORTS[8:], [(END_OF_INPUT_TIME, 0, 0, 0, 4, 0, 0, 0)]):
+        append(spark, b, src)
+        segment_speed_stream_job(with_event_time(report_stream(spark, src, 1), 21600), SEGMENT,
+                                 f"{scratch}/avg", f"{scratch}/fast", f"{scratch}/ck")
+    got = Counter(tuple(r) for r in read_segment_speed_stream_outputs(spark, f"{scratch}/avg", f"{scratch}/fast").collect())
+    expected = Counter([("averages",) + r for r in SEGMENT_AVERAGE_SPEED] + [("fastest",) + r for r in SEGMENT_FASTEST_VEHICLE])
+    assert got == expected
