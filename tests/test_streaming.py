@@ -135,3 +135,25 @@ def test_single_read_feeds_both_segment_outputs(spark, scratch):
     got = Counter(tuple(r) for r in read_segment_speed_stream_outputs(spark, f"{scratch}/avg", f"{scratch}/fast").collect())
     expected = Counter([("averages",) + r for r in SEGMENT_AVERAGE_SPEED] + [("fastest",) + r for r in SEGMENT_FASTEST_VEHICLE])
     assert got == expected
+
+
+def test_collector_files_to_csv_stream(spark, scratch):
+    from roadwatch.sources.sinks import read_csv_lines
+    from roadwatch.streaming.files import csv_stream_job, quarantine_stream_job, report_file_stream
+    from test_text import write_files
+    src = f"{scratch}/in"
+    # Collector files made up for the test, delivered in two parts and closed by an end-of-input file.
+    write_files(src, {"b0/c0.csv": ["5,1,95,0,1,0,52,0", "bad line", "35,1,96,0,2,0,52,0"]})
+
+    def run():
+        result = SQ.speed_radar_stream(report_file_stream(spark, src, 21600), 50, 54, 90, 60)
+        csv_stream_job(result, ["first_time", "xway", "report_count", "vids"], f"{scratch}/out", f"{scratch}/ck")
+        quarantine_stream_job(spark, src, f"{scratch}/q", f"{scratch}/qck")
+
+    run()
+    write_files(src, {"b1/c0.csv": ["45,4,91,0,1,0,50,0", "3700,1,97,0,1,0,52,0"],
+                      "end/c.csv": [f"{END_OF_INPUT_TIME},0,0,0,4,0,0,0"]})
+    run()
+    assert sorted(r.csv_line for r in read_csv_lines(spark, f"{scratch}/out").collect()) == \
+        ["3700,0,1,[1]", "5,0,3,[1 - 1 - 4]"]
+    assert [r.line for r in spark.read.parquet(f"{scratch}/q").collect()] == ["bad line"]
