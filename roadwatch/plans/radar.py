@@ -16,6 +16,7 @@ from roadwatch.functions.time import window_index
 from roadwatch.operators import filters
 from roadwatch.operators.joins import join_config
 from roadwatch.plans import params
+from roadwatch.schema import DOMAINS
 from roadwatch.session import scratch_path
 from roadwatch.sources.sinks import read_csv_lines, write_csv
 from roadwatch.sources.tables import read_radar_settings, read_reports
@@ -104,21 +105,32 @@ def radar_settings_rejects(settings: DataFrame) -> DataFrame:
 def radar_fleet_hits(reports: DataFrame, radars: DataFrame) -> DataFrame:
     """Reports caught by each usable radar, tagged with its id and window length.
 
-    The radar table is small configuration; it is broadcast after a size
-    check and matched with a range condition, after the eastbound filter
-    and the lowest configured limit have already thinned the reports at
-    the scan.
+    Each radar's segment range is expanded over the road's segments (at most
+    one row per segment and radar) and matched with a broadcast hash join on
+    ``seg``, so a report meets only the radars that cover its segment
+    rather than every radar.  Reports with a segment outside the road's
+    range (sensor faults) are matched by the range condition itself; there
+    are few of them.  The radar table is broadcast only after a size check
+    (:func:`roadwatch.operators.joins.join_config`).
     """
-    east = filters.eastbound(reports)
-
-    def condition(facts, r):
-        return (
-            (facts["seg"] >= r["start_segment"]) & (facts["seg"] <= r["end_segment"])
+    low, high = DOMAINS["seg"]
+    east = filters.eastbound(reports).select("time", "vid", "speed", "xway", "seg")
+    first = F.greatest(F.col("start_segment"), F.lit(low))
+    last = F.least(F.col("end_segment"), F.lit(high))
+    per_segment = radars.where(first <= last).select(
+        "radar_id", "speed_limit", "window_seconds", F.explode(F.sequence(first, last)).alias("_seg"))
+
+    def on_segment(facts, r):
+        return (facts["seg"] == r["_seg"]) & (facts["speed"] > r["speed_limit"])
+
+    def in_range(facts, r):
+        return (facts["seg"] >= r["start_segment"]) & (facts["seg"] <= r["end_segment"]) \
             & (facts["speed"] > r["speed_limit"])
-        )
 
-    joined = join_config(east, radars, condition, key="radar_id")
-    return joined.select("radar_id", "window_seconds", "time", "vid", "xway")
+    on_road = join_config(east.where(F.col("seg").between(low, high)), per_segment, on_segment, key="radar_id")
+    off_road = join_config(east.where(~F.col("seg").between(low, high)), radars, in_range, key="radar_id")
+    columns = ["radar_id", "window_seconds", "time", "vid", "xway"]
+    return on_road.select(*columns).unionByName(off_road.select(*columns))
 
 
 def radar_fleet(reports: DataFrame, settings: DataFrame) -> DataFrame:

@@ -82,10 +82,14 @@ def segment_fastest_vehicle_stream(reports: DataFrame, segment: int) -> DataFram
 def radar_fleet_stream(reports: DataFrame, settings: DataFrame) -> DataFrame:
     """Every usable radar over one stream: (radar_id, first_time, xway, report_count, vids).
 
-    Reports meet the size-checked radar table in a stream-static broadcast
-    join.  Streaming windows need a fixed length, so radars are grouped by
-    window length: one windowed aggregation per distinct length, unioned.
-    The distinct lengths come from the (small) radar table.
+    Reports meet the size-checked radar table in one stream-static broadcast
+    join on the range condition.  (The batch job's split into an on-road
+    hash join and an off-road range join would give the stream two source
+    branches with separate watermarks, and the global watermark, their
+    minimum, would stall on the branch that rarely sees rows.)  Streaming
+    windows need a fixed length, so radars are grouped by window length: one
+    windowed aggregation per distinct length, unioned.  The distinct lengths
+    come from the (small) radar table.
     """
     radars = usable_radars(settings)
     lengths = sorted(r[0] for r in radars.select("window_seconds").distinct().collect())
