@@ -1,6 +1,6 @@
 """Strict decoding of a collector text line into the eight report fields.
 
-The rule collectors and the original jobs agree on: split the line at
+The rule every job applies to a collector line: split the line at
 commas (trailing empty fields dropped); it needs at least eight fields and
 each of the first eight is an optional ``+``/``-`` followed by one or more
 decimal digits.  Any Unicode decimal digit counts at its digit value (so

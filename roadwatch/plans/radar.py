@@ -73,7 +73,7 @@ def with_arrival_order(reports: DataFrame) -> DataFrame:
 def speed_radar_arrival_lists(reports: DataFrame, start_segment: int, end_segment: int,
                               speed_limit: int, window_seconds: int) -> DataFrame:
     """The radar with each vehicle list in true arrival order within its window,
-    as a single-threaded run over the arriving reports prints it."""
+    one entry per report in the order the reports came in."""
     check_radar(start_segment, end_segment, speed_limit, window_seconds)
     tagged = radar_hits(with_arrival_order(reports), start_segment, end_segment, speed_limit)
     ordered = F.transform(F.sort_array(F.collect_list(F.struct("arrival", "vid"))), lambda p: p["vid"])
@@ -159,7 +159,7 @@ def repeat_speeders(reports: DataFrame, start_segment: int, end_segment: int, sp
 
 
 def write_speed_radar_csv(radar_result: DataFrame, path: str) -> None:
-    """Write radar results as the headerless CSV lines the original job prints,
+    """Write radar results as headerless CSV lines,
     e.g. ``3605,2,3,[0 - 51004 - 0]``; refuses an existing folder."""
     write_csv(radar_result, path, ["first_time", "xway", "report_count", "vids"])
 

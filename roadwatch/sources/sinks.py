@@ -1,4 +1,4 @@
-"""CSV output as the original jobs write it.
+"""Headerless CSV output of job results.
 
 A result row becomes one line: fields joined by single commas, integers in
 plain decimal, no header, quotes or padding.  Rendering is an explicit

@@ -1,6 +1,6 @@
 """Collector text files arriving in a folder, as a stream, to appended CSV.
 
-This is the original jobs' shape end to end: read text files as they
+The whole jobs as streams, end to end: read text files as they
 arrive, decode each line strictly, compute windowed results on event time
 and append them to a CSV folder as windows close.  The file sink keeps a
 log of committed files next to its output, so restarts from the checkpoint

@@ -6,9 +6,9 @@ micro-batch writes both tables into folders named by its batch id with
 overwrite, so a micro-batch replayed after a failure replaces its own
 earlier attempt instead of adding to it.
 
-``exit_lane_counts_zero_lateness_stream`` is the hourly exit-lane job as
-the original stream runs it: no lateness, so a line whose hour has already
-closed when it arrives is dropped.
+``exit_lane_counts_zero_lateness_stream`` is the hourly exit-lane job with
+no allowed lateness: a line whose hour has already closed when it arrives
+is dropped.
 """
 
 from __future__ import annotations

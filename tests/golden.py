@@ -1,4 +1,4 @@
-"""A small hand-checked report set and the results each query must give on it.
+"""A small hand-checked report set, made up for the tests, and the results each query must give on it.
 
 Parameters: speed_limit 90, segments 50-54, window 60 s, segment 52.
 """

@@ -1,4 +1,4 @@
-"""The command-line launcher runs the whole jobs with the original flags."""
+"""The command-line launcher runs the whole jobs from their flags."""
 
 import pytest
 

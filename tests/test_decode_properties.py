@@ -10,7 +10,7 @@ from roadwatch.sources.lines import decode_lines
 LIMITS = [(-2**63, 2**63 - 1)] + [(-2**31, 2**31 - 1)] * 7
 
 
-def reference_decode(line):
+def rule_decode(line):
     """Split at commas, drop trailing empty fields, need eight signed decimal fields in range."""
     fields = line.split(",")
     while fields and fields[-1] == "":
@@ -45,5 +45,5 @@ line = st.lists(field, min_size=0, max_size=11).map(",".join)
 def test_decoder_matches_rule(spark, lines):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "line_no int, line string")
     got = sorted((r.line_no, tuple(r)[1:]) for r in decode_lines(df, keep=("line_no",)).collect())
-    expected = sorted((i, v) for i, v in ((i, reference_decode(s)) for i, s in enumerate(lines)) if v is not None)
+    expected = sorted((i, v) for i, v in ((i, rule_decode(s)) for i, s in enumerate(lines)) if v is not None)
     assert got == expected

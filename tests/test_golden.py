@@ -1,4 +1,4 @@
-"""The four original jobs on the hand-checked report set: boundaries, repeats, truncation, ties."""
+"""The four core queries on the hand-checked report set: boundaries, repeats, truncation, ties."""
 
 from collections import Counter
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals DuckDB over the same tables."""
+"""Every query with a DuckDB statement equals DuckDB over the same tables."""
 
 import pytest
 
@@ -48,14 +48,14 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, small_dir, name):
+def test_matches_duckdb(spark, small_dir, name):
     run, sql = CASES[name]
     assert_same(run(spark, small_dir), small_dir, sql)
 
 
 @pytest.mark.parametrize("name", ["exit_lane_counts", "speed_radar", "segment_fastest_vehicle", "radar_fleet",
                                   "decode_report_lines", "late_report_audit", "window_first_reports"])
-def test_matches_reference_sql_on_odd_rows(spark, name):
+def test_matches_duckdb_on_odd_rows(spark, name):
     from conftest import data_dir
     import os
     odd = os.path.join(os.path.dirname(data_dir("sf0.001")), "odd")
