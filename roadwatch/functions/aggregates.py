@@ -85,3 +85,13 @@ def avg_from_rank_key(key) -> Column:
     """Recover the avg_speed packed by :func:`speed_rank_key`."""
     k = _col(key)
     return F.call_function("div", k - F.pmod(k, F.lit(_TWO_32)), F.lit(_TWO_32)).cast("int")
+
+
+def aggregate_lists(df, keys: list, aggregates: list):
+    """Group ``df`` by ``keys`` for aggregates that build per-group lists.
+
+    A map-side partial step cannot shrink a list (a partial list is as
+    large as its rows), so the rows are hash-partitioned by the group key
+    first and each list is built once, after the shuffle, in parallel.
+    """
+    return df.repartition(*keys).groupBy(*keys).agg(*aggregates)

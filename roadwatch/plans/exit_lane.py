@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.functions.aggregates import first_time, ordered_vids, report_count
+from roadwatch.functions.aggregates import aggregate_lists, first_time, ordered_vids, report_count
 from roadwatch.functions.time import hour_of
 from roadwatch.operators import filters
 from roadwatch.operators.dedup import dedup_reports
@@ -83,11 +83,8 @@ def window_vehicle_lists(reports: DataFrame) -> DataFrame:
     The list holds one entry per report and is never truncated, so its size
     grows with the busiest hour of the busiest expressway.
     """
-    return (
-        filters.exit_lane(reports)
-        .groupBy(hour_of("time").alias("hour"), "xway")
-        .agg(ordered_vids().alias("vids"))
-    )
+    exits = filters.exit_lane(reports).withColumn("hour", hour_of("time"))
+    return aggregate_lists(exits, ["hour", "xway"], [ordered_vids().alias("vids")])
 
 
 def run_exit_lane_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.functions.aggregates import first_time, ordered_vids, render_vid_list, report_count
+from roadwatch.functions.aggregates import aggregate_lists, first_time, ordered_vids, render_vid_list, report_count
 from roadwatch.functions.time import window_index
 from roadwatch.operators import filters
 from roadwatch.operators.joins import join_config
@@ -52,12 +52,9 @@ def speed_radar(reports: DataFrame, start_segment: int, end_segment: int, speed_
     """(first_time, xway, report_count, vids) per window and expressway."""
     check_radar(start_segment, end_segment, speed_limit, window_seconds)
     bucket = window_index("time", window_seconds) if bucket is None else bucket
-    return (
-        radar_hits(reports, start_segment, end_segment, speed_limit)
-        .groupBy(bucket.alias("_bucket"), "xway")
-        .agg(*radar_aggregates())
+    hits = radar_hits(reports, start_segment, end_segment, speed_limit).withColumn("_bucket", bucket)
+    return aggregate_lists(hits, ["_bucket", "xway"], radar_aggregates()) \
         .select("first_time", "xway", "report_count", "vids")
-    )
 
 
 def with_arrival_order(reports: DataFrame) -> DataFrame:
@@ -77,12 +74,10 @@ def speed_radar_arrival_lists(reports: DataFrame, start_segment: int, end_segmen
     check_radar(start_segment, end_segment, speed_limit, window_seconds)
     tagged = radar_hits(with_arrival_order(reports), start_segment, end_segment, speed_limit)
     ordered = F.transform(F.sort_array(F.collect_list(F.struct("arrival", "vid"))), lambda p: p["vid"])
-    return (
-        tagged.groupBy(window_index("time", window_seconds).alias("_bucket"), "xway")
-        .agg(first_time().alias("first_time"), report_count().alias("report_count"),
-             render_vid_list(ordered).alias("vids"))
-        .select("first_time", "xway", "report_count", "vids")
-    )
+    tagged = tagged.withColumn("_bucket", window_index("time", window_seconds))
+    aggregates = [first_time().alias("first_time"), report_count().alias("report_count"),
+                  render_vid_list(ordered).alias("vids")]
+    return aggregate_lists(tagged, ["_bucket", "xway"], aggregates).select("first_time", "xway", "report_count", "vids")
 
 
 def usable_radars(settings: DataFrame) -> DataFrame:
@@ -135,12 +130,10 @@ def radar_fleet_hits(reports: DataFrame, radars: DataFrame) -> DataFrame:
 
 def radar_fleet(reports: DataFrame, settings: DataFrame) -> DataFrame:
     """Every usable radar at once: (radar_id, first_time, xway, report_count, vids)."""
-    hits = radar_fleet_hits(reports, usable_radars(settings))
-    return (
-        hits.groupBy("radar_id", window_index("time", F.col("window_seconds")).alias("_bucket"), "xway")
-        .agg(*radar_aggregates())
+    hits = radar_fleet_hits(reports, usable_radars(settings)) \
+        .withColumn("_bucket", window_index("time", F.col("window_seconds")))
+    return aggregate_lists(hits, ["radar_id", "_bucket", "xway"], radar_aggregates()) \
         .select("radar_id", "first_time", "xway", "report_count", "vids")
-    )
 
 
 def repeat_speeders(reports: DataFrame, start_segment: int, end_segment: int, speed_limit: int,
