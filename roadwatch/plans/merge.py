@@ -13,7 +13,7 @@ a table is the merge of per-batch partial aggregates.  Applying batch b:
 4. record b in the ledger.
 
 Each step is idempotent, so applying a batch twice, or again after a crash
-at any point, changes nothing.  Late lines land in old hours and simply
+at any point, changes nothing (a delivered batch's lines do not change).  Late lines land in old hours and simply
 re-merge those hours.
 """
 
@@ -42,7 +42,6 @@ _TWO_32 = 4294967296
 class MergeSpec:
     """How one result table is split into partials and merged back."""
 
-    keys: tuple  # result key columns besides ``hour``
     partial: Callable[[DataFrame], DataFrame]  # reports -> (hour, keys..., partial aggregates)
     merge: Callable[[DataFrame], DataFrame]  # partials -> (hour, keys..., result columns)
 
@@ -107,7 +106,7 @@ def _exit_lane_merge(partials: DataFrame) -> DataFrame:
         F.sum("report_count").alias("report_count"))
 
 
-EXIT_LANE_COUNTS = MergeSpec(keys=("xway",), partial=_exit_lane_partial, merge=_exit_lane_merge)
+EXIT_LANE_COUNTS = MergeSpec(partial=_exit_lane_partial, merge=_exit_lane_merge)
 
 
 def _segment_partial(segment: int):
@@ -128,7 +127,7 @@ def _segment_merge(partials: DataFrame) -> DataFrame:
 
 
 def segment_average_speed_spec(segment: int) -> MergeSpec:
-    return MergeSpec(keys=("vid",), partial=_segment_partial(segment), merge=_segment_merge)
+    return MergeSpec(partial=_segment_partial(segment), merge=_segment_merge)
 
 
 def apply_batches(table: MergedTable, lines: DataFrame) -> None:
