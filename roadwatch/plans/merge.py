@@ -19,6 +19,7 @@ re-merge those hours.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from typing import Callable
 
@@ -64,18 +65,13 @@ class MergedTable:
     def apply(self, lines: DataFrame, batch: int) -> None:
         """Merge one batch of raw lines (columns line, ...) into the table."""
         reports = decode_lines(lines)
-        partial = self.spec.partial(reports).withColumn("batch", F.lit(batch).cast("int")).persist()
-        try:
-            # The hours one batch touches: a handful of values, listed on the driver.
-            hours = [r[0] for r in partial.select("hour").distinct().collect()]
-            if hours:
-                self._overwrite_partitions(partial, self.partials_path, ["hour", "batch"])
-        finally:
-            partial.unpersist()
+        partial = self.spec.partial(reports).withColumn("batch", F.lit(batch).cast("int"))
+        schema = partial.schema
+        self._overwrite_partitions(partial, self.partials_path, ["hour", "batch"])
+        hours = self._hours_of(batch, schema)
         if hours:
-            # Read only the touched hour folders, with the schema known from the
-            # partial just written, so no other partition is listed or inferred.
-            schema = partial.schema
+            # Read only the touched hour folders, with the known schema, so no
+            # other partition is listed or inferred.
             touched = (self.spark.read.option("basePath", self.partials_path).schema(schema)
                        .parquet(*[f"{self.partials_path}/hour={h}" for h in hours]))
             self._overwrite_partitions(self.spec.merge(touched), self.results_path, ["hour"])
@@ -83,6 +79,18 @@ class MergedTable:
             .withColumn("applied_at", F.current_timestamp())
         self._overwrite_partitions(ledger, self.ledger_path, ["batch"])
 
+    def _hours_of(self, batch: int, schema) -> list[int]:
+        """Hours with partials of ``batch``, from the partition folders (a file
+        listing on the driver, no Spark job).  None for a batch without rows."""
+        try:
+            files = (self.spark.read.option("basePath", self.partials_path).schema(schema)
+                     .parquet(f"{self.partials_path}/hour=*/batch={batch}").inputFiles())
+        except Exception as err:  # no folder matches: the batch had no rows
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return []
+            raise
+        return sorted({int(m.group(1)) for f in files for m in [re.search(r"/hour=(-?\d+)/", f)] if m})
+
     def applied_batches(self) -> list[int]:
         try:
             return sorted(r[0] for r in self.spark.read.parquet(self.ledger_path).select("batch").collect())
