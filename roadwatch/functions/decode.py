@@ -55,6 +55,12 @@ VALID_LINE_PATTERN = (
 )
 
 
+# Common case, checked first: every field short enough that it cannot leave
+# its range (at most 18 digits for the 64-bit field, 9 for the others).  A
+# line it accepts is valid; a line it rejects goes to the full pattern.
+SHORT_LINE_PATTERN = "(?s)^[+-]?[0-9]{1,18}(?:,[+-]?[0-9]{1,9}){7}(?:,.*)?\\z"
+
+
 def _unicode_digit_table() -> tuple[str, str]:
     """Every Unicode decimal digit and its ASCII digit, derived from the
     Unicode database rather than listed by hand."""
@@ -95,10 +101,12 @@ def field_values(line) -> list[Column]:
 def line_is_valid(line) -> Column:
     """True when the line decodes under the strict rule; never null.
 
-    A single regular expression (sign, digits and range of every field), so
-    filtering on validity does not split or convert anything.
+    Regular expressions only (sign, digits and range of every field; a short
+    common-case pattern first), so filtering on validity does not split or
+    convert anything.
     """
-    return F.coalesce(ascii_digits(_col(line)).rlike(VALID_LINE_PATTERN), F.lit(False))
+    text = ascii_digits(_col(line))
+    return F.coalesce(text.rlike(SHORT_LINE_PATTERN) | text.rlike(VALID_LINE_PATTERN), F.lit(False))
 
 
 def decoded_report(line) -> Column:
