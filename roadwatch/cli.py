@@ -7,6 +7,13 @@
 
 Without ``--quarantine`` a job stops at the first line that does not decode.
 Every parameter is required and checked before any data is read.
+
+With ``--stream CHECKPOINT_DIR`` a job instead watches its input folder and
+appends each window's CSV lines as the watermark closes it (``--lateness``
+seconds of disorder allowed, default 0), restarting from the checkpoint
+after a stop; ``--once`` processes what has arrived and stops.  In stream
+mode invalid lines are skipped, or appended with their file to
+``--quarantine``.
 """
 
 from __future__ import annotations
@@ -14,8 +21,14 @@ from __future__ import annotations
 import argparse
 import sys
 
-from roadwatch.plans.jobs import exit_lane_job, segment_speed_job, speed_radar_job
+from roadwatch.plans.jobs import (
+    EXIT_LANE_COLUMNS, RADAR_COLUMNS, exit_lane_job, segment_speed_job, speed_radar_job,
+)
+from roadwatch.plans.radar import check_radar
 from roadwatch.session import build_session
+from roadwatch.streaming.dual import segment_speed_csv_stream_job
+from roadwatch.streaming.files import csv_stream_job, quarantine_stream_job, report_file_stream
+from roadwatch.streaming.queries import exit_lane_counts_stream, speed_radar_stream
 
 
 def parser() -> argparse.ArgumentParser:
@@ -26,6 +39,9 @@ def parser() -> argparse.ArgumentParser:
         s = sub.add_parser(name, help=help_text)
         s.add_argument("--input", required=True, help="folder of collector text files")
         s.add_argument("--quarantine", help="folder for lines that do not decode (default: fail on them)")
+        s.add_argument("--stream", metavar="CHECKPOINT_DIR", help="run as a stream with this checkpoint folder")
+        s.add_argument("--lateness", type=int, default=0, help="seconds of disorder a stream allows")
+        s.add_argument("--once", action="store_true", help="stream: process what has arrived, then stop")
         return s
 
     s = job("exit-lanes", "hourly exit-lane report counts per expressway")
@@ -43,9 +59,36 @@ def parser() -> argparse.ArgumentParser:
     return p
 
 
+def run_stream(args, spark) -> None:
+    """The job as a stream over arriving files (see the module notes)."""
+    reports = report_file_stream(spark, args.input, args.lateness)
+    ckpt = args.stream.rstrip("/")
+    keep_running = not args.once
+    queries = []
+    if args.quarantine:
+        queries.append(quarantine_stream_job(spark, args.input, args.quarantine, f"{ckpt}/quarantine",
+                                             available_now=args.once))
+    if args.job == "exit-lanes":
+        queries.append(csv_stream_job(exit_lane_counts_stream(reports), EXIT_LANE_COLUMNS, args.output,
+                                      f"{ckpt}/result", available_now=args.once))
+    elif args.job == "speed-radar":
+        result = speed_radar_stream(reports, args.startSegment, args.endSegment, args.speed, args.time)
+        queries.append(csv_stream_job(result, RADAR_COLUMNS, args.output, f"{ckpt}/result", available_now=args.once))
+    else:
+        queries.append(segment_speed_csv_stream_job(reports, args.segment, args.output1, args.output2,
+                                                    f"{ckpt}/result", available_now=args.once))
+    if keep_running:
+        spark.streams.awaitAnyTermination()
+
+
 def run(argv: list[str], spark=None) -> None:
     args = parser().parse_args(argv)
+    if args.job == "speed-radar":
+        check_radar(args.startSegment, args.endSegment, args.speed, args.time)
     spark = spark or build_session(app_name=f"roadwatch-{args.job}")
+    if args.stream:
+        run_stream(args, spark)
+        return
     mode = "quarantine" if args.quarantine else "fail"
     if args.job == "exit-lanes":
         exit_lane_job(spark, args.input, args.output, args.quarantine, mode)

@@ -20,9 +20,9 @@ def csv_lines(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.select(F.concat_ws(",", *[F.col(c).cast("string") for c in columns]).alias("csv_line"))
 
 
-def write_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
-    """Write rows as headerless, unquoted CSV; fail if ``path`` exists."""
-    csv_lines(df, columns).write.mode("errorifexists").text(path)
+def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write rows as headerless, unquoted CSV; by default fail if ``path`` exists."""
+    csv_lines(df, columns).write.mode(mode).text(path)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:

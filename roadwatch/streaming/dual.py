@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.operators.ranking import fastest_per_group
+from roadwatch.sources.sinks import write_csv
 from roadwatch.streaming.queries import segment_averages_stream
 from roadwatch.streaming.runner import start_with_settings
 
@@ -56,3 +57,29 @@ def read_segment_speed_stream_outputs(spark: SparkSession, averages_path: str, f
     averages = spark.read.parquet(averages_path).drop("epoch").select(F.lit("averages").alias("output"), "*")
     fastest = spark.read.parquet(fastest_path).drop("epoch").select(F.lit("fastest").alias("output"), "*")
     return averages.unionByName(fastest)
+
+
+def _write_both_csv(averages_path: str, fastest_path: str):
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        hourly = batch.withColumn("hour", F.col("window.start")).drop("window").persist()
+        try:
+            write_csv(hourly, f"{averages_path}/epoch={epoch_id}", ["vid", "xway", "avg_speed"], mode="overwrite")
+            write_csv(fastest_per_group(hourly, ["hour", "xway"]), f"{fastest_path}/epoch={epoch_id}",
+                      ["vid", "xway", "avg_speed"], mode="overwrite")
+        finally:
+            hourly.unpersist()
+    return write
+
+
+def segment_speed_csv_stream_job(reports: DataFrame, segment: int, averages_path: str, fastest_path: str,
+                                 checkpoint_path: str, available_now: bool = True,
+                                 interval: str = "1 minute") -> StreamingQuery:
+    """As :func:`segment_speed_stream_job`, writing both outputs as headerless
+    CSV lines (one sub-folder per micro-batch, rewritten if the batch is replayed)."""
+    writer = segment_averages_stream(reports, segment).writeStream.outputMode("append") \
+        .foreachBatch(_write_both_csv(averages_path, fastest_path)).option("checkpointLocation", checkpoint_path)
+    if available_now:
+        query = start_with_settings(reports.sparkSession, {}, writer.trigger(availableNow=True).start)
+        query.awaitTermination()
+        return query
+    return start_with_settings(reports.sparkSession, {}, writer.trigger(processingTime=interval).start)

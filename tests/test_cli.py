@@ -28,3 +28,17 @@ def test_three_jobs_from_flags(spark, scratch):
 def test_missing_flag_is_rejected(spark):
     with pytest.raises(SystemExit):
         run(["speed-radar", "--input", "x", "--output", "y", "--startSegment", "1"], spark)
+
+
+def test_stream_mode_appends_closed_windows(spark, scratch):
+    # Collector files made up for the test; the 3700 report closes hour 0 (no lateness allowed).
+    write_files(f"{scratch}/in", {"a.csv": ["10,1,95,0,4,0,52,0", "30,1,96,0,4,0,52,0", "bad",
+                                            "3700,2,50,0,4,0,52,0"]})
+    run(["exit-lanes", "--input", f"{scratch}/in", "--output", f"{scratch}/o", "--stream", f"{scratch}/ck",
+         "--once", "--quarantine", f"{scratch}/q"], spark)
+    run(["segment-speed", "--input", f"{scratch}/in", "--segment", "52", "--output1", f"{scratch}/a",
+         "--output2", f"{scratch}/b", "--stream", f"{scratch}/ck2", "--once"], spark)
+    assert lines_of(spark, f"{scratch}/o") == ["10,0,4,2"]
+    assert lines_of(spark, f"{scratch}/a") == ["1,0,95"]
+    assert lines_of(spark, f"{scratch}/b") == ["1,0,95"]
+    assert [r.line for r in spark.read.parquet(f"{scratch}/q").collect()] == ["bad"]
