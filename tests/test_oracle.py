@@ -85,3 +85,14 @@ def test_merge_equals_batch_and_is_idempotent(spark, small_dir, scratch):
     assert table.applied_batches() == batches
     sql = merge.EXIT_LANE_COUNTS_MERGE_SQL.replace("FROM report_lines", f"FROM report_lines WHERE batch IN ({','.join(map(str, batches))})")
     assert_same(table.read().select("hour", "xway", "first_time", "lane", "report_count"), small_dir, sql)
+
+
+def test_ingest_accounts_for_every_line(spark, small_dir, scratch):
+    from roadwatch.sources.tables import read_report_lines
+    lines = read_report_lines(spark, small_dir)
+    ingest.ingest_report_lines(lines, f"{scratch}/reports", f"{scratch}/quarantine")
+    reports = spark.read.parquet(f"{scratch}/reports").select("path", "line_no")
+    quarantine = spark.read.parquet(f"{scratch}/quarantine").select("path", "line_no")
+    both = reports.unionByName(quarantine)
+    assert both.count() == lines.count()
+    assert both.exceptAll(lines.select("path", "line_no")).count() == 0
