@@ -20,16 +20,11 @@ from roadwatch.schema import EXIT_LANE
 from roadwatch.sources.tables import read_reports
 
 
-def exit_lane_counts(reports: DataFrame, bucket=None) -> DataFrame:
-    """(first_time, xway, lane, report_count) per hour and expressway.
-
-    ``bucket`` is the grouping column for the hour; batch input uses the hour
-    index, a stream passes an event-time window.
-    """
-    bucket = hour_of("time") if bucket is None else bucket
+def exit_lane_counts(reports: DataFrame) -> DataFrame:
+    """(first_time, xway, lane, report_count) per hour and expressway."""
     return (
         filters.exit_lane(reports)
-        .groupBy(bucket.alias("_bucket"), "xway")
+        .groupBy(hour_of("time").alias("_hour"), "xway")
         .agg(first_time().alias("first_time"), report_count().alias("report_count"))
         .select("first_time", "xway", F.lit(EXIT_LANE).cast("int").alias("lane"), "report_count")
     )

@@ -48,11 +48,11 @@ def radar_aggregates():
 
 
 def speed_radar(reports: DataFrame, start_segment: int, end_segment: int, speed_limit: int,
-                window_seconds: int, bucket=None) -> DataFrame:
+                window_seconds: int) -> DataFrame:
     """(first_time, xway, report_count, vids) per window and expressway."""
     check_radar(start_segment, end_segment, speed_limit, window_seconds)
-    bucket = window_index("time", window_seconds) if bucket is None else bucket
-    hits = radar_hits(reports, start_segment, end_segment, speed_limit).withColumn("_bucket", bucket)
+    hits = radar_hits(reports, start_segment, end_segment, speed_limit) \
+        .withColumn("_bucket", window_index("time", window_seconds))
     return aggregate_lists(hits, ["_bucket", "xway"], radar_aggregates()) \
         .select("first_time", "xway", "report_count", "vids")
 

@@ -23,24 +23,19 @@ from roadwatch.session import materialize
 from roadwatch.sources.tables import read_reports, read_segment_watches
 
 
-def vehicle_hour_averages(reports: DataFrame, extra_keys: tuple = (), bucket=None) -> DataFrame:
-    """(extra_keys..., hour, vid, xway, avg_speed, report_count) per vehicle and hour.
-
-    ``bucket`` replaces the integer hour (a stream passes its event-time
-    window, which then appears as ``hour``).
-    """
-    bucket = hour_of("time") if bucket is None else bucket
-    return reports.groupBy(*extra_keys, bucket.alias("hour"), "vid").agg(
+def vehicle_hour_averages(reports: DataFrame, extra_keys: tuple = ()) -> DataFrame:
+    """(extra_keys..., hour, vid, xway, avg_speed, report_count) per vehicle and hour."""
+    return reports.groupBy(*extra_keys, hour_of("time").alias("hour"), "vid").agg(
         credited_xway().alias("xway"),
         integer_average().alias("avg_speed"),
         report_count().alias("report_count"),
     )
 
 
-def segment_averages(reports: DataFrame, segment: int, bucket=None) -> DataFrame:
+def segment_averages(reports: DataFrame, segment: int) -> DataFrame:
     """Hourly per-vehicle averages over the reports of one segment."""
     filters.require_int("segment", segment)
-    return vehicle_hour_averages(filters.segment(reports, segment), bucket=bucket)
+    return vehicle_hour_averages(filters.segment(reports, segment))
 
 
 def segment_average_speed(reports: DataFrame, segment: int) -> DataFrame:
