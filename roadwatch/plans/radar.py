@@ -8,6 +8,7 @@ list is the one aggregate whose size grows with its group; it is kept whole.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,13 +59,18 @@ def speed_radar(reports: DataFrame, start_segment: int, end_segment: int, speed_
 
 
 def with_arrival_order(reports: DataFrame) -> DataFrame:
-    """Tag each report with its position in the input as read (``arrival``).
+    """Tag each report with its place in the input as stored (``arrival``).
 
-    Spark numbers rows in reading order within each file split and orders
-    splits by file offset, so for reports stored in arrival order this is
-    their arrival order.  It is assigned at the scan, before any shuffle.
+    For reports read from files the key is (file path, row index in the
+    file): files named in delivery order hold reports in the order they were
+    received, so this is arrival order, whatever the task layout.  Input
+    that is not a file scan falls back to the order Spark reads it in.
     """
-    return reports.withColumn("arrival", F.monotonically_increasing_id())
+    try:
+        return reports.withColumn(
+            "arrival", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+    except AnalysisException:
+        return reports.withColumn("arrival", F.monotonically_increasing_id())
 
 
 def speed_radar_arrival_lists(reports: DataFrame, start_segment: int, end_segment: int,
