@@ -157,3 +157,15 @@ def test_collector_files_to_csv_stream(spark, scratch):
     assert sorted(r.csv_line for r in read_csv_lines(spark, f"{scratch}/out").collect()) == \
         ["3700,0,1,[1]", "5,0,3,[1 - 1 - 4]"]
     assert [r.line for r in spark.read.parquet(f"{scratch}/q").collect()] == ["bad line"]
+
+
+def test_start_settings_are_restored(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    src = f"{scratch}/src"
+    append(spark, REPORTS[:4], src)
+    query = run_available(SQ.exit_lane_counts_stream(with_event_time(report_stream(spark, src), 0)),
+                          f"{scratch}/out", f"{scratch}/ck", strict_late_drop=True, state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple", "true") == "true"
+    state = [op for p in query.recentProgress for op in p["stateOperators"]]
+    assert state and all(op["numShufflePartitions"] == 3 for op in state)
