@@ -9,8 +9,6 @@ the allowed lateness covers the disorder of the input.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +19,8 @@ from roadwatch.functions.aggregates import (
 from roadwatch.operators.joins import join_config
 from roadwatch.plans.radar import check_radar, usable_radars
 from roadwatch.schema import EASTBOUND, EXIT_LANE, HOUR_SECONDS
-from roadwatch.streaming.source import keep
+from roadwatch.functions.time import floor_div
+from roadwatch.streaming.source import is_end_of_input, keep
 
 
 def _window(seconds: int):
@@ -79,37 +78,43 @@ def segment_fastest_vehicle_stream(reports: DataFrame, segment: int) -> DataFram
                        avg_from_rank_key("_best").alias("avg_speed"))
 
 
-def radar_fleet_stream(reports: DataFrame, settings: DataFrame) -> DataFrame:
+def radar_fleet_stream(reports: DataFrame, settings: DataFrame, lateness_seconds: int) -> DataFrame:
     """Every usable radar over one stream: (radar_id, first_time, xway, report_count, vids).
 
-    Reports meet the size-checked radar table in one stream-static broadcast
-    join on the range condition.  (The batch job's split into an on-road
-    hash join and an off-road range join would give the stream two source
-    branches with separate watermarks, and the global watermark, their
-    minimum, would stall on the branch that rarely sees rows.)  Streaming
-    windows need a fixed length, so radars are grouped by window length: one
-    windowed aggregation per distinct length, unioned.  The distinct lengths
-    come from the (small) radar table.
+    Radars have different window lengths, while a streaming window needs a
+    fixed one, so there is a single aggregation for all of them instead.
+    ``reports`` is the raw report stream (no watermark yet); it meets the
+    size-checked radar table in a stream-static broadcast join.  Each hit is
+    keyed by the end of its own radar's window, and that column carries the
+    watermark; its delay is the allowed lateness plus the longest radar
+    window, so a window closes no earlier than the event-time rule allows and
+    no row within the lateness is dropped.  The end-of-input record joins no
+    radar, so it is unioned in before the watermark to close the last
+    windows; its own group never closes (no filter on it may follow the
+    aggregation: Spark would push it below the watermark and drop the record).
     """
     radars = usable_radars(settings)
-    lengths = sorted(r[0] for r in radars.select("window_seconds").distinct().collect())
+    longest = radars.agg(F.max("window_seconds")).first()[0]
+    if longest is None:
+        raise ValueError("no usable radar settings")
     east = keep(reports, F.col("dir") == EASTBOUND)
 
     def condition(facts, r):
         return (facts["seg"] >= r["start_segment"]) & (facts["seg"] <= r["end_segment"]) \
             & (facts["speed"] > r["speed_limit"])
 
-    hits = join_config(east, radars, condition, key="radar_id").select(
-        "radar_id", "window_seconds", "event_time", "time", "vid", "xway")
-    branches = []
-    for length in lengths:
-        branch = hits.where(F.col("window_seconds") == F.lit(length))
-        branches.append(
-            branch.groupBy(_window(int(length)).alias("window"), "radar_id", "xway")
-            .agg(first_time().alias("first_time"), report_count().alias("report_count"),
-                 render_vid_list(ordered_vids()).alias("vids"))
-            .select("radar_id", "first_time", "xway", "report_count", "vids")
-        )
-    if not branches:
-        raise ValueError("no usable radar settings")
-    return reduce(DataFrame.unionByName, branches)
+    columns = ["radar_id", "window_seconds", "time", "vid", "xway"]
+    hits = join_config(east, radars, condition, key="radar_id").select(*columns)
+    closing = reports.where(is_end_of_input()).select(
+        F.lit(None).cast("long").alias("radar_id"), F.lit(1).cast("long").alias("window_seconds"),
+        "time", "vid", "xway")
+    rows = hits.unionByName(closing)
+    end = (floor_div("time", F.col("window_seconds")) + F.lit(1)) * F.col("window_seconds")
+    rows = rows.withColumn("window_end", F.timestamp_seconds(end)).withWatermark(
+        "window_end", f"{int(lateness_seconds) + int(longest)} seconds")
+    return (
+        rows.groupBy("radar_id", "window_end", "xway")
+        .agg(first_time().alias("first_time"), report_count().alias("report_count"),
+             render_vid_list(ordered_vids()).alias("vids"))
+        .select("radar_id", "first_time", "xway", "report_count", "vids")
+    )

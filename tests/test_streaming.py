@@ -169,3 +169,17 @@ def test_start_settings_are_restored(spark, scratch):
     assert spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple", "true") == "true"
     state = [op for p in query.recentProgress for op in p["stateOperators"]]
     assert state and all(op["numShufflePartitions"] == 3 for op in state)
+
+
+def test_radar_fleet_stream_equals_batch(spark, small_dir, scratch):
+    from roadwatch.plans.radar import radar_fleet
+    from roadwatch.sources.tables import read_radar_settings, read_reports
+    reports, settings = read_reports(spark, small_dir), read_radar_settings(spark, small_dir)
+    src = f"{scratch}/src"
+    for piece in (reports.where("time < 10000"), reports.where("time >= 10000"),
+                  spark.createDataFrame([(END_OF_INPUT_TIME, 0, 0, 0, 4, 0, 0, 0)], REPORT_SCHEMA)):
+        append(spark, piece.collect(), src)
+        run_available(SQ.radar_fleet_stream(report_stream(spark, src, 1), settings, 21600),
+                      f"{scratch}/out", f"{scratch}/ck")
+    got = Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == Counter(tuple(r) for r in radar_fleet(reports, settings).collect())
