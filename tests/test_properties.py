@@ -68,3 +68,27 @@ def test_dedup_counts_never_exceed_raw_counts(spark, rows):
     raw = {(r.first_time, r.xway): r.report_count for r in exit_lane_counts(df).collect()}
     for r in exit_lane_counts_dedup(df).collect():
         assert r.report_count <= raw[(r.first_time, r.xway)]
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=reports, cuts=st.lists(st.integers(0, 60), min_size=1, max_size=2), seed=st.integers(0, 1000))
+def test_stream_equals_batch_for_any_arrival_order(spark, tmp_path_factory, rows, cuts, seed):
+    import random
+    import time
+
+    from roadwatch.streaming import queries as SQ
+    from roadwatch.streaming.runner import run_available
+    from roadwatch.streaming.source import END_OF_INPUT_TIME, report_stream, with_event_time
+
+    shuffled = rows[:]
+    random.Random(seed).shuffle(shuffled)
+    bounds = sorted({min(c, len(shuffled)) for c in cuts} | {0, len(shuffled)})
+    pieces = [shuffled[a:b] for a, b in zip(bounds, bounds[1:]) if b > a]
+    pieces.append([(END_OF_INPUT_TIME, 0, 0, 0, 4, 0, 0, 0)])
+    root = str(tmp_path_factory.mktemp("stream"))
+    for piece in pieces:
+        spark.createDataFrame(piece, REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/src")
+        time.sleep(0.02)
+    stream = with_event_time(report_stream(spark, f"{root}/src", 1), 10800)
+    run_available(SQ.exit_lane_counts_stream(stream), f"{root}/out", f"{root}/ck")
+    assert bag(spark.read.parquet(f"{root}/out")) == bag(exit_lane_counts(spark.createDataFrame(rows, REPORT_SCHEMA)))
