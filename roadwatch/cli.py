@@ -99,5 +99,9 @@ def run(argv: list[str], spark=None) -> None:
         segment_speed_job(spark, args.input, args.output1, args.output2, args.segment, args.quarantine, mode)
 
 
-if __name__ == "__main__":
+def main() -> None:
     run(sys.argv[1:])
+
+
+if __name__ == "__main__":
+    main()
