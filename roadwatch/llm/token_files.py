@@ -35,21 +35,32 @@ ENTRY = np.dtype([("id", "<i8"), ("tokens", "<i8"), ("word", "<i8")])
 NO_ID = np.iinfo(np.int64).min
 # Packed bytes after which a file is closed, and words remembered by one worker.
 FILE_BYTES = 16 << 20
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 400_000
 # Packed words that are read at a time.
 WORDS_AT_ONCE = 1 << 18
 
 
+# ASCII punctuation, which the tokenizer cuts off a word; an apostrophe may stay with letters.
+PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+# The character that stands for each byte inside the model: itself where it is printable, else the next free one.
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_CHARS = {b: chr(b) for b in PRINTABLE}
+BYTE_CHARS |= {b: chr(0x100 + i) for i, b in enumerate(b for b in range(256) if b not in BYTE_CHARS)}
+
+
 class WordEncoder:
     """Encodes texts word by word.
 
     The tokenizer never joins characters across ASCII white space, so each
-    different word needs encoding only once.
+    different word needs encoding only once.  A word of Latin letters with
+    closing punctuation goes straight to the model as those two pieces; all
+    others take the tokenizer's full path.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.tokenize = self.tokenizer.model.tokenize
         self.cache: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
@@ -58,8 +69,29 @@ class WordEncoder:
         if len(self.cache) + len(new) > CACHE_WORDS:
             self.cache.clear()
             new = list(words)
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.cache.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
+        rest = []
+        for word in new:
+            letters = word.rstrip(PUNCTUATION)
+            found = self.letter_ids(letters)
+            if found is None:
+                rest.append(word)
+            else:
+                self.cache[word] = found + self.model_ids(word[len(letters):])
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        self.cache.update((w, array("I", e.ids).tobytes()) for w, e in zip(rest, found))
+
+    def model_ids(self, piece: bytes) -> bytes:
+        if not piece:
+            return b""
+        return array("I", [t.id for t in self.tokenize("".join([BYTE_CHARS[b] for b in piece]))]).tobytes()
+
+    def letter_ids(self, word: bytes) -> bytes | None:
+        """The ids of a word made of Latin letters only, else None."""
+        text = word.decode().lower()
+        if not text.isalpha() or max(text) >= "\u0250":
+            return None
+        lower = text.encode()
+        return self.cache.get(lower) or self.model_ids(lower)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text, as 32-bit integers."""
@@ -118,9 +150,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_col: s
     Null and empty texts hold only the end id.  The smallest 64-bit number is
     not a valid id.
     """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The ranges come from the ids alone: sorting by range would encode every text once more to find them.
+    bounds = docs.select(F.col(id_col).cast("double").alias("id")).approxQuantile("id", [i / parts for i in range(1, parts)], 0.1 / parts)
     tokens = packed_tokens(docs, tokenizer_path, id_col, text_col, end_id)
-    # Sorting samples its input first; stored, the texts are encoded only once.
-    tokens = stored(tokens, "packed-tokens").repartitionByRange("id").sortWithinPartitions("id", "tokens", "words")
+    place = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]).cast("array<double>"), lambda b: b <= F.coalesce("id", F.lit(NO_ID)).cast("double")))
+    tokens = tokens.repartitionById(parts, place).sortWithinPartitions("id", "tokens", "words")
     write_blobs(tokens.mapInArrow(build_files, "content binary"), path)
 
 
