@@ -26,7 +26,7 @@ from roadwatch.plans.jobs import (
 )
 from roadwatch.plans.radar import check_radar
 from roadwatch.session import build_session
-from roadwatch.streaming.dual import segment_speed_csv_stream_job
+from roadwatch.streaming.dual import segment_speed_stream_job
 from roadwatch.streaming.files import csv_stream_job, quarantine_stream_job, report_file_stream
 from roadwatch.streaming.queries import exit_lane_counts_stream, speed_radar_stream
 
@@ -61,7 +61,7 @@ def parser() -> argparse.ArgumentParser:
 
 def run_stream(args, spark) -> None:
     """The job as a stream over arriving files (see the module notes)."""
-    reports = report_file_stream(spark, args.input, args.lateness)
+    reports = report_file_stream(spark, args.input, args.lateness, on_invalid="skip" if args.quarantine else "fail")
     ckpt = args.stream.rstrip("/")
     keep_running = not args.once
     queries = []
@@ -75,8 +75,8 @@ def run_stream(args, spark) -> None:
         result = speed_radar_stream(reports, args.startSegment, args.endSegment, args.speed, args.time)
         queries.append(csv_stream_job(result, RADAR_COLUMNS, args.output, f"{ckpt}/result", available_now=args.once))
     else:
-        queries.append(segment_speed_csv_stream_job(reports, args.segment, args.output1, args.output2,
-                                                    f"{ckpt}/result", available_now=args.once))
+        queries.append(segment_speed_stream_job(reports, args.segment, args.output1, args.output2,
+                                                f"{ckpt}/result", available_now=args.once, as_csv=True))
     if keep_running:
         spark.streams.awaitAnyTermination()
 

@@ -23,9 +23,9 @@ def _lit(n) -> Column:
 
 
 def floor_div(c, n) -> Column:
-    """``floor(c / n)`` for integers, exact for negative values too."""
+    """``floor(c / n)`` for integers and positive ``n``, exact over the whole 64-bit range."""
     c, n = _col(c), _lit(n)
-    return F.call_function("div", c - F.pmod(c, n), n)
+    return F.call_function("div", c, n) - F.when(c % n < 0, 1).otherwise(0)
 
 
 def window_index(time="time", seconds=HOUR_SECONDS) -> Column:

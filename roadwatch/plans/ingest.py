@@ -65,8 +65,7 @@ def batch_watermarks(reports_by_batch: DataFrame) -> DataFrame:
 
 def closed_window_mask(time, watermark, seconds: int = HOUR_SECONDS):
     """True when the window holding ``time`` had already closed at ``watermark``."""
-    window_end = (floor_div(time, seconds) + F.lit(1)) * F.lit(seconds)
-    return F.coalesce(window_end <= watermark, F.lit(False))
+    return F.coalesce(floor_div(time, seconds) < floor_div(watermark, seconds), F.lit(False))
 
 
 def late_report_audit(lines: DataFrame) -> DataFrame:
@@ -79,7 +78,7 @@ def late_report_audit(lines: DataFrame) -> DataFrame:
     marks = batch_watermarks(valid.select("batch", "time"))
     tagged = valid.join(marks, on="batch")
     return tagged.where(closed_window_mask(F.col("time"), F.col("watermark"))).select(
-        "path", "line_no", "batch", "time", "watermark", (F.col("watermark") - F.col("time")).alias("lateness"))
+        "path", "line_no", "batch", "time", "watermark", F.try_subtract("watermark", "time").alias("lateness"))
 
 
 def zero_lateness_exit_lane_counts(lines: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from roadwatch.plans.radar import check_radar, speed_radar
 from roadwatch.plans.segment_speed import segment_averages
 from roadwatch.schema import REPORT_COLUMNS
 from roadwatch.session import materialize, scratch_path
-from roadwatch.sources.sinks import read_csv, write_csv
+from roadwatch.sources.sinks import read_csv, require_new, write_csv
 from roadwatch.sources.text import number_lines, read_raw_lines, relative_path
 
 ON_INVALID = ("fail", "quarantine")
@@ -68,9 +68,6 @@ class DecodedFiles:
         numbered.select(relative_path(self.root).alias("path"), "line_no", "line") \
             .write.mode("errorifexists").parquet(path)
 
-    def close(self) -> None:
-        """Nothing is held in memory; the staged table stays in the checkpoint folder."""
-
 
 def _check_mode(on_invalid: str, quarantine_path: str | None) -> None:
     if on_invalid not in ON_INVALID:
@@ -83,12 +80,10 @@ def exit_lane_job(spark: SparkSession, input_root: str, output_path: str,
                   quarantine_path: str | None = None, on_invalid: str = "quarantine") -> None:
     """Hourly exit-lane counts per expressway from raw report files, as CSV."""
     _check_mode(on_invalid, quarantine_path)
+    require_new(spark, output_path, quarantine_path)
     files = DecodedFiles(spark, input_root, on_invalid)
-    try:
-        write_csv(exit_lane_counts(files.reports), output_path, EXIT_LANE_COLUMNS)
-        files.write_quarantine(quarantine_path)
-    finally:
-        files.close()
+    write_csv(exit_lane_counts(files.reports), output_path, EXIT_LANE_COLUMNS)
+    files.write_quarantine(quarantine_path)
 
 
 def speed_radar_job(spark: SparkSession, input_root: str, output_path: str, start_segment: int,
@@ -98,13 +93,11 @@ def speed_radar_job(spark: SparkSession, input_root: str, output_path: str, star
     checked before any file is read."""
     check_radar(start_segment, end_segment, speed_limit, window_seconds)
     _check_mode(on_invalid, quarantine_path)
+    require_new(spark, output_path, quarantine_path)
     files = DecodedFiles(spark, input_root, on_invalid)
-    try:
-        result = speed_radar(files.reports, start_segment, end_segment, speed_limit, window_seconds)
-        write_csv(result, output_path, RADAR_COLUMNS)
-        files.write_quarantine(quarantine_path)
-    finally:
-        files.close()
+    result = speed_radar(files.reports, start_segment, end_segment, speed_limit, window_seconds)
+    write_csv(result, output_path, RADAR_COLUMNS)
+    files.write_quarantine(quarantine_path)
 
 
 def segment_speed_job(spark: SparkSession, input_root: str, averages_path: str, fastest_path: str,
@@ -117,15 +110,13 @@ def segment_speed_job(spark: SparkSession, input_root: str, averages_path: str,
     """
     filters.require_int("segment", segment)
     _check_mode(on_invalid, quarantine_path)
+    require_new(spark, averages_path, fastest_path, quarantine_path)
     files = DecodedFiles(spark, input_root, on_invalid)
-    try:
-        averages = materialize(segment_averages(files.reports, segment))
-        write_csv(filters.vehicle_speed(averages), averages_path, VEHICLE_SPEED_COLUMNS)
-        fastest = fastest_per_group(averages, ["hour", "xway"])
-        write_csv(filters.vehicle_speed(fastest), fastest_path, VEHICLE_SPEED_COLUMNS)
-        files.write_quarantine(quarantine_path)
-    finally:
-        files.close()
+    averages = materialize(segment_averages(files.reports, segment))
+    write_csv(filters.vehicle_speed(averages), averages_path, VEHICLE_SPEED_COLUMNS)
+    fastest = fastest_per_group(averages, ["hour", "xway"])
+    write_csv(filters.vehicle_speed(fastest), fastest_path, VEHICLE_SPEED_COLUMNS)
+    files.write_quarantine(quarantine_path)
 
 
 def read_segment_speed_outputs(spark: SparkSession, averages_path: str, fastest_path: str) -> DataFrame:

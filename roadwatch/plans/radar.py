@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from roadwatch.functions.aggregates import aggregate_lists, first_time, ordered_vids, render_vid_list, report_count
 from roadwatch.functions.time import window_index
 from roadwatch.operators import filters
-from roadwatch.operators.joins import join_config
 from roadwatch.plans import params
 from roadwatch.schema import DOMAINS
 from roadwatch.session import scratch_path
@@ -106,32 +105,22 @@ def radar_settings_rejects(settings: DataFrame) -> DataFrame:
 def radar_fleet_hits(reports: DataFrame, radars: DataFrame) -> DataFrame:
     """Reports caught by each usable radar, tagged with its id and window length.
 
-    Each radar's segment range is expanded over the road's segments (at most
-    one row per segment and radar) and matched with a broadcast hash join on
-    ``seg``, so a report meets only the radars that cover its segment
-    rather than every radar.  Reports with a segment outside the road's
-    range (sensor faults) are matched by the range condition itself; there
-    are few of them.  The radar table is broadcast only after a size check
-    (:func:`roadwatch.operators.joins.join_config`).
+    Each radar's range is expanded over the road's segments, at most one row
+    per segment, and joined on the segment, so a report meets only radars near
+    it.  Segments outside the road (sensor faults) count as its first or last
+    one for the join; the range itself is then compared exactly.  Spark picks
+    the join by the tables' sizes.
     """
     low, high = DOMAINS["seg"]
-    east = filters.eastbound(reports).select("time", "vid", "speed", "xway", "seg")
-    first = F.greatest(F.col("start_segment"), F.lit(low))
-    last = F.least(F.col("end_segment"), F.lit(high))
-    per_segment = radars.where(first <= last).select(
-        "radar_id", "speed_limit", "window_seconds", F.explode(F.sequence(first, last)).alias("_seg"))
-
-    def on_segment(facts, r):
-        return (facts["seg"] == r["_seg"]) & (facts["speed"] > r["speed_limit"])
-
-    def in_range(facts, r):
-        return (facts["seg"] >= r["start_segment"]) & (facts["seg"] <= r["end_segment"]) \
-            & (facts["speed"] > r["speed_limit"])
-
-    on_road = join_config(east.where(F.col("seg").between(low, high)), per_segment, on_segment, key="radar_id")
-    off_road = join_config(east.where(~F.col("seg").between(low, high)), radars, in_range, key="radar_id")
-    columns = ["radar_id", "window_seconds", "time", "vid", "xway"]
-    return on_road.select(*columns).unionByName(off_road.select(*columns))
+
+    def on_road(segment):
+        return F.greatest(F.lit(low), F.least(F.lit(high), segment))
+
+    east = filters.eastbound(reports).select("time", "vid", "speed", "xway", "seg", on_road(F.col("seg")).alias("_seg"))
+    watched = F.sequence(on_road(F.col("start_segment")), on_road(F.col("end_segment")))
+    per_segment = radars.where("start_segment <= end_segment").select("*", F.explode(watched).alias("_seg"))
+    caught = F.col("seg").between(F.col("start_segment"), F.col("end_segment")) & (F.col("speed") > F.col("speed_limit"))
+    return east.join(per_segment, "_seg").where(caught).select("radar_id", "window_seconds", "time", "vid", "xway")
 
 
 def radar_fleet(reports: DataFrame, settings: DataFrame) -> DataFrame:

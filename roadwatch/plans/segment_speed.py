@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from roadwatch.functions.aggregates import credited_xway, integer_average, report_count
 from roadwatch.functions.time import hour_of
 from roadwatch.operators import filters
-from roadwatch.operators.joins import join_config
 from roadwatch.operators.ranking import fastest_per_group, ties_per_group, top_k_per_group
 from roadwatch.plans import params
 from roadwatch.session import materialize
@@ -91,21 +90,19 @@ def vehicle_hour_speed(reports: DataFrame) -> DataFrame:
 def segment_watch_job(reports: DataFrame, watches: DataFrame) -> DataFrame:
     """Hourly per-vehicle averages for every watched segment, flagging the fastest.
 
-    Reports are first narrowed to watched segments (a broadcast semi-join on
-    the size-checked watch table) and averaged once per (seg, hour, vid);
+    Reports are first narrowed to watched segments and averaged once per (seg, hour, vid);
     the averages are then fanned out to the watches, so a segment watched
     twice is computed once.  ``is_fastest`` marks one vehicle per watch,
     hour and expressway: highest average, smaller vid on ties.
     """
     usable = watches.where(F.col("segment").isNotNull()).select("watch_id", "segment")
-    segs = usable.select(F.col("segment").alias("_seg")).distinct()
-    watched = join_config(reports, segs, lambda f, c: f["seg"] == c["_seg"], key="_seg", how="left_semi")
+    watched = reports.join(usable.select(F.col("segment").alias("seg")).distinct(), "seg", "left_semi")
     averages = materialize(vehicle_hour_averages(watched, extra_keys=("seg",)))
     best = fastest_per_group(averages, ["seg", "hour", "xway"]).select(
         "seg", "hour", "xway", F.col("vid").alias("_best_vid"))
     flagged = averages.join(best, on=["seg", "hour", "xway"], how="left").withColumn(
         "is_fastest", F.coalesce(F.col("vid") == F.col("_best_vid"), F.lit(False)))
-    per_watch = join_config(flagged, usable, lambda f, c: f["seg"] == c["segment"], key="watch_id")
+    per_watch = flagged.join(usable, F.col("seg") == F.col("segment"))
     return per_watch.select("watch_id", "hour", "vid", "xway", "avg_speed", "report_count", "is_fastest")
 
 

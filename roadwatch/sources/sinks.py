@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def require_new(spark: SparkSession, *paths: str | None) -> None:
+    """Raise if any of the output folders exists, before a job does any work."""
+    for path in filter(None, paths):
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+            raise FileExistsError(f"output folder exists: {path}")
+
+
 def csv_lines(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One ``csv_line`` string per row."""
     columns = columns or df.columns

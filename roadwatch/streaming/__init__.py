@@ -5,7 +5,7 @@ progress and window state in a checkpoint and appends each window's result
 to a Parquet folder exactly once, when the watermark closes the window.
 
 A live stream never ends, so open windows stay open.  A bounded replay
-signals its end with one end-of-input record (see
-:mod:`roadwatch.streaming.source`), which moves the watermark past every
-real window so the last, unfinished windows are emitted too.
+ends with closing reports (see :mod:`roadwatch.streaming.source`), which move
+the watermark past every real window so the last, unfinished windows are
+emitted too.
 """

@@ -4,9 +4,9 @@ The hourly per-vehicle averages come out of a windowed aggregation in append
 mode, so each micro-batch carries only closed hours, and every vehicle of
 an hour closes in the same micro-batch (their windows end together).  The
 fastest vehicle per hour and expressway can therefore be taken inside that
-micro-batch, and both outputs are written from it: into folders named by
-the batch id with overwrite, so a replayed micro-batch replaces its own
-earlier attempt and each row is written exactly once.
+micro-batch, and both outputs are written from it.  Each micro-batch has a
+folder of its own, named by the query and the batch: a replayed micro-batch
+replaces its earlier attempt, and another query's output is never touched.
 """
 
 from __future__ import annotations
@@ -18,17 +18,24 @@ from pyspark.sql.streaming import StreamingQuery
 from roadwatch.operators.ranking import fastest_per_group
 from roadwatch.sources.sinks import write_csv
 from roadwatch.streaming.queries import segment_averages_stream
-from roadwatch.streaming.runner import start_with_settings
+from roadwatch.streaming.runner import batch_folder, start_with_settings
 
+COLUMNS = ["vid", "xway", "avg_speed"]
+
+
+def _write_both(averages_path: str, fastest_path: str, checkpoint_path: str, as_csv: bool):
+    def write_one(rows: DataFrame, path: str) -> None:
+        if as_csv:
+            write_csv(rows, path, COLUMNS, mode="overwrite")
+        else:
+            rows.select(*COLUMNS).write.mode("overwrite").parquet(path)
 
-def _write_both(averages_path: str, fastest_path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        hourly = batch.withColumn("hour", F.col("window.start")).drop("window").persist()
+        folder = batch_folder(batch.sparkSession, checkpoint_path, epoch_id)
+        hourly = batch.withColumnRenamed("index", "hour").drop("window").persist()
         try:
-            hourly.select("vid", "xway", "avg_speed").write.mode("overwrite") \
-                .parquet(f"{averages_path}/epoch={epoch_id}")
-            fastest_per_group(hourly, ["hour", "xway"]).select("vid", "xway", "avg_speed") \
-                .write.mode("overwrite").parquet(f"{fastest_path}/epoch={epoch_id}")
+            write_one(hourly, f"{averages_path}/{folder}")
+            write_one(fastest_per_group(hourly, ["hour", "xway"]), f"{fastest_path}/{folder}")
         finally:
             hourly.unpersist()
     return write
@@ -36,14 +43,16 @@ def _write_both(averages_path: str, fastest_path: str):
 
 def segment_speed_stream_job(reports: DataFrame, segment: int, averages_path: str, fastest_path: str,
                              checkpoint_path: str, available_now: bool = True, interval: str = "1 minute",
-                             state_partitions: int | None = None) -> StreamingQuery:
+                             state_partitions: int | None = None, as_csv: bool = False) -> StreamingQuery:
     """Per-vehicle hourly averages in one segment and the hourly fastest vehicle,
     from one read of ``reports`` (a stream carrying event time and watermark).
 
+    ``as_csv`` writes headerless CSV lines instead of Parquet.
     ``state_partitions`` sets the number of state-store partitions when the
     checkpoint is new."""
     writer = segment_averages_stream(reports, segment).writeStream.outputMode("append") \
-        .foreachBatch(_write_both(averages_path, fastest_path)).option("checkpointLocation", checkpoint_path)
+        .foreachBatch(_write_both(averages_path, fastest_path, checkpoint_path, as_csv)) \
+        .option("checkpointLocation", checkpoint_path)
     settings = {"spark.sql.shuffle.partitions": str(int(state_partitions))} if state_partitions else {}
     if available_now:
         query = start_with_settings(reports.sparkSession, settings, writer.trigger(availableNow=True).start)
@@ -53,33 +62,7 @@ def segment_speed_stream_job(reports: DataFrame, segment: int, averages_path: st
 
 
 def read_segment_speed_stream_outputs(spark: SparkSession, averages_path: str, fastest_path: str) -> DataFrame:
-    """Both outputs as (output, vid, xway, avg_speed)."""
-    averages = spark.read.parquet(averages_path).drop("epoch").select(F.lit("averages").alias("output"), "*")
-    fastest = spark.read.parquet(fastest_path).drop("epoch").select(F.lit("fastest").alias("output"), "*")
+    """Both Parquet outputs as (output, vid, xway, avg_speed)."""
+    averages = spark.read.parquet(averages_path).select(F.lit("averages").alias("output"), *COLUMNS)
+    fastest = spark.read.parquet(fastest_path).select(F.lit("fastest").alias("output"), *COLUMNS)
     return averages.unionByName(fastest)
-
-
-def _write_both_csv(averages_path: str, fastest_path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        hourly = batch.withColumn("hour", F.col("window.start")).drop("window").persist()
-        try:
-            write_csv(hourly, f"{averages_path}/epoch={epoch_id}", ["vid", "xway", "avg_speed"], mode="overwrite")
-            write_csv(fastest_per_group(hourly, ["hour", "xway"]), f"{fastest_path}/epoch={epoch_id}",
-                      ["vid", "xway", "avg_speed"], mode="overwrite")
-        finally:
-            hourly.unpersist()
-    return write
-
-
-def segment_speed_csv_stream_job(reports: DataFrame, segment: int, averages_path: str, fastest_path: str,
-                                 checkpoint_path: str, available_now: bool = True,
-                                 interval: str = "1 minute") -> StreamingQuery:
-    """As :func:`segment_speed_stream_job`, writing both outputs as headerless
-    CSV lines (one sub-folder per micro-batch, rewritten if the batch is replayed)."""
-    writer = segment_averages_stream(reports, segment).writeStream.outputMode("append") \
-        .foreachBatch(_write_both_csv(averages_path, fastest_path)).option("checkpointLocation", checkpoint_path)
-    if available_now:
-        query = start_with_settings(reports.sparkSession, {}, writer.trigger(availableNow=True).start)
-        query.awaitTermination()
-        return query
-    return start_with_settings(reports.sparkSession, {}, writer.trigger(processingTime=interval).start)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadwatch.functions.decode import decoded_report_or_fail
 from roadwatch.sources.lines import decode_lines, reject_lines
 from roadwatch.sources.sinks import csv_lines
 from roadwatch.streaming.runner import start_with_settings
@@ -30,9 +31,18 @@ def collector_line_stream(spark: SparkSession, folder: str, max_files_per_trigge
 
 
 def report_file_stream(spark: SparkSession, folder: str, lateness_seconds: int,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Strictly decoded reports from arriving files, with event time and watermark."""
+                       max_files_per_trigger: int | None = None, on_invalid: str = "skip") -> DataFrame:
+    """Strictly decoded reports from arriving files, with event time and watermark.
+
+    With ``on_invalid="fail"`` the first line that does not decode stops the
+    stream; ``"skip"`` leaves such lines to :func:`quarantine_stream_job`.
+    """
+    if on_invalid not in ("skip", "fail"):
+        raise ValueError("on_invalid must be skip or fail")
     lines = collector_line_stream(spark, folder, max_files_per_trigger)
+    if on_invalid == "fail":
+        report = decoded_report_or_fail(F.col("line"), F.col("file")).alias("report")
+        return with_event_time(lines.select(report).select("report.*"), lateness_seconds)
     return with_event_time(decode_lines(lines), lateness_seconds)
 
 

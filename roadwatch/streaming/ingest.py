@@ -21,6 +21,7 @@ from roadwatch.functions.decode import decoded_report
 from roadwatch.schema import EXIT_LANE, REPORT_COLUMNS
 from roadwatch.sources.lines import decode_lines
 from roadwatch.streaming.queries import exit_lane_counts_stream
+from roadwatch.streaming.runner import batch_folder
 from roadwatch.streaming.source import with_event_time
 
 
@@ -29,16 +30,17 @@ def decode_line_stream(lines: DataFrame) -> DataFrame:
     return decode_lines(lines, keep=("batch", "path", "line_no"))
 
 
-def _write_epoch(reports_path: str, quarantine_path: str):
+def _write_epoch(reports_path: str, quarantine_path: str, checkpoint_path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
+        folder = batch_folder(batch.sparkSession, checkpoint_path, epoch_id)
         decoded = batch.select("batch", "path", "line_no", "line",
                                decoded_report(F.col("line")).alias("_r")).persist()
         try:
             good = decoded.where(F.col("_r").isNotNull()).select(
                 "batch", "path", "line_no", *[F.col(f"_r.{c}").alias(c) for c in REPORT_COLUMNS])
-            good.write.mode("overwrite").parquet(f"{reports_path}/epoch={epoch_id}")
+            good.write.mode("overwrite").parquet(f"{reports_path}/{folder}")
             bad = decoded.where(F.col("_r").isNull()).select("batch", "path", "line_no", "line")
-            bad.write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch_id}")
+            bad.write.mode("overwrite").parquet(f"{quarantine_path}/{folder}")
         finally:
             decoded.unpersist()
     return write
@@ -47,7 +49,7 @@ def _write_epoch(reports_path: str, quarantine_path: str):
 def ingest_line_stream(lines: DataFrame, reports_path: str, quarantine_path: str, checkpoint_path: str,
                        available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Decode a line stream into the reports and quarantine tables; see the module notes."""
-    writer = lines.writeStream.foreachBatch(_write_epoch(reports_path, quarantine_path)) \
+    writer = lines.writeStream.foreachBatch(_write_epoch(reports_path, quarantine_path, checkpoint_path)) \
         .option("checkpointLocation", checkpoint_path)
     if available_now:
         query = writer.trigger(availableNow=True).start()
@@ -58,7 +60,7 @@ def ingest_line_stream(lines: DataFrame, reports_path: str, quarantine_path: str
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     """An ingested table without its micro-batch folder column."""
-    return spark.read.parquet(path).drop("epoch")
+    return spark.read.parquet(path).drop("run", "epoch")
 
 
 def exit_lane_counts_zero_lateness_stream(lines: DataFrame) -> DataFrame:
@@ -74,7 +76,9 @@ def exit_lane_counts_zero_lateness_stream(lines: DataFrame) -> DataFrame:
 
 def dropped_line_count(lines: DataFrame, result: DataFrame) -> int:
     """Late lines a zero-lateness exit-lane stream dropped: valid exit-lane
-    lines received minus the lines its emitted windows counted."""
+    lines received minus the lines its emitted windows counted.
+
+    ``lines`` must leave out the closing lines of a bounded replay."""
     received = decode_line_stream(lines).where(F.col("lane") == EXIT_LANE).count()
     counted = result.agg(F.sum("report_count")).first()[0] or 0
     return received - counted

@@ -16,22 +16,23 @@ from roadwatch.functions.aggregates import (
     avg_from_rank_key, credited_xway, first_time, integer_average, ordered_vids, render_vid_list,
     report_count, speed_rank_key, vid_from_rank_key,
 )
-from roadwatch.operators.joins import join_config
-from roadwatch.plans.radar import check_radar, usable_radars
+from roadwatch.plans.radar import check_radar, radar_fleet_hits, usable_radars
 from roadwatch.schema import EASTBOUND, EXIT_LANE, HOUR_SECONDS
-from roadwatch.functions.time import floor_div
-from roadwatch.streaming.source import is_end_of_input, keep
+from roadwatch.functions.time import floor_div, window_index
+from roadwatch.streaming.source import timestamp_range
 
 
-def _window(seconds: int):
-    return F.window("event_time", f"{seconds} seconds")
+def _window(seconds: int) -> list:
+    """Grouping columns: the window of the event time, and its exact index, which
+    also tells apart times that no timestamp can hold."""
+    return [F.window("event_time", f"{seconds} seconds").alias("window"), window_index("time", seconds).alias("index")]
 
 
 def exit_lane_counts_stream(reports: DataFrame) -> DataFrame:
     """(first_time, xway, lane, report_count) per hour and expressway."""
-    exits = keep(reports, F.col("lane") == EXIT_LANE)
+    exits = reports.where(F.col("lane") == EXIT_LANE)
     return (
-        exits.groupBy(_window(HOUR_SECONDS).alias("window"), "xway")
+        exits.groupBy(*_window(HOUR_SECONDS), "xway")
         .agg(first_time().alias("first_time"), report_count().alias("report_count"))
         .select("first_time", "xway", F.lit(EXIT_LANE).cast("int").alias("lane"), "report_count")
     )
@@ -41,10 +42,10 @@ def speed_radar_stream(reports: DataFrame, start_segment: int, end_segment: int,
                        window_seconds: int) -> DataFrame:
     """(first_time, xway, report_count, vids) per radar window and expressway."""
     check_radar(start_segment, end_segment, speed_limit, window_seconds)
-    hits = keep(reports, (F.col("dir") == EASTBOUND) & F.col("seg").between(start_segment, end_segment)
-                & (F.col("speed") > speed_limit))
+    hits = reports.where((F.col("dir") == EASTBOUND) & F.col("seg").between(start_segment, end_segment)
+                         & (F.col("speed") > speed_limit))
     return (
-        hits.groupBy(_window(window_seconds).alias("window"), "xway")
+        hits.groupBy(*_window(window_seconds), "xway")
         .agg(first_time().alias("first_time"), report_count().alias("report_count"),
              render_vid_list(ordered_vids()).alias("vids"))
         .select("first_time", "xway", "report_count", "vids")
@@ -52,9 +53,9 @@ def speed_radar_stream(reports: DataFrame, start_segment: int, end_segment: int,
 
 
 def segment_averages_stream(reports: DataFrame, segment: int) -> DataFrame:
-    """(window, vid, xway, avg_speed) per vehicle and hour in one segment."""
-    seg = keep(reports, F.col("seg") == segment)
-    return seg.groupBy(_window(HOUR_SECONDS).alias("window"), "vid").agg(
+    """(window, index, vid, xway, avg_speed) per vehicle and hour in one segment."""
+    seg = reports.where(F.col("seg") == segment)
+    return seg.groupBy(*_window(HOUR_SECONDS), "vid").agg(
         credited_xway().alias("xway"), integer_average().alias("avg_speed"))
 
 
@@ -72,7 +73,7 @@ def segment_fastest_vehicle_stream(reports: DataFrame, segment: int) -> DataFram
     packed (avg_speed desc, vid asc) key.
     """
     averages = segment_averages_stream(reports, segment)
-    best = averages.groupBy(F.window(F.window_time("window"), f"{HOUR_SECONDS} seconds").alias("hour"), "xway") \
+    best = averages.groupBy(F.window(F.window_time("window"), f"{HOUR_SECONDS} seconds").alias("hour"), "index", "xway") \
         .agg(F.max(speed_rank_key("avg_speed", "vid")).alias("_best"))
     return best.select(vid_from_rank_key("_best").alias("vid"), "xway",
                        avg_from_rank_key("_best").alias("avg_speed"))
@@ -83,37 +84,22 @@ def radar_fleet_stream(reports: DataFrame, settings: DataFrame, lateness_seconds
 
     Radars have different window lengths, while a streaming window needs a
     fixed one, so there is a single aggregation for all of them instead.
-    ``reports`` is the raw report stream (no watermark yet); it meets the
-    size-checked radar table in a stream-static broadcast join.  Each hit is
-    keyed by the end of its own radar's window, and that column carries the
-    watermark; its delay is the allowed lateness plus the longest radar
-    window, so a window closes no earlier than the event-time rule allows and
-    no row within the lateness is dropped.  The end-of-input record joins no
-    radar, so it is unioned in before the watermark to close the last
-    windows; its own group never closes (no filter on it may follow the
-    aggregation: Spark would push it below the watermark and drop the record).
+    ``reports`` is the raw report stream (no watermark yet); each report meets
+    the radars of its segment.  Each hit is keyed by the end of its own radar's
+    window, and that column carries the watermark; its delay is the allowed
+    lateness plus the longest radar window, so a window closes no earlier than
+    the event-time rule allows and no row within the lateness is dropped.
     """
     radars = usable_radars(settings)
     longest = radars.agg(F.max("window_seconds")).first()[0]
     if longest is None:
         raise ValueError("no usable radar settings")
-    east = keep(reports, F.col("dir") == EASTBOUND)
-
-    def condition(facts, r):
-        return (facts["seg"] >= r["start_segment"]) & (facts["seg"] <= r["end_segment"]) \
-            & (facts["speed"] > r["speed_limit"])
-
-    columns = ["radar_id", "window_seconds", "time", "vid", "xway"]
-    hits = join_config(east, radars, condition, key="radar_id").select(*columns)
-    closing = reports.where(is_end_of_input()).select(
-        F.lit(None).cast("long").alias("radar_id"), F.lit(1).cast("long").alias("window_seconds"),
-        "time", "vid", "xway")
-    rows = hits.unionByName(closing)
-    end = (floor_div("time", F.col("window_seconds")) + F.lit(1)) * F.col("window_seconds")
-    rows = rows.withColumn("window_end", F.timestamp_seconds(end)).withWatermark(
+    length = F.col("window_seconds")
+    end = (floor_div(timestamp_range("time"), length) + F.lit(1)) * length
+    rows = radar_fleet_hits(reports, radars).withColumn("window_end", F.timestamp_seconds(end)).withWatermark(
         "window_end", f"{int(lateness_seconds) + int(longest)} seconds")
     return (
-        rows.groupBy("radar_id", "window_end", "xway")
+        rows.groupBy("radar_id", "window_end", window_index("time", length).alias("index"), "xway")
         .agg(first_time().alias("first_time"), report_count().alias("report_count"),
              render_vid_list(ordered_vids()).alias("vids"))
         .select("radar_id", "first_time", "xway", "report_count", "vids")

@@ -9,6 +9,7 @@ nor repeats rows.  ``start`` runs continuously on a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -45,6 +46,13 @@ def start_with_settings(spark, settings: dict, start_fn):
                 spark.conf.set(k, v)
 
 
+def batch_folder(spark, checkpoint_path: str, epoch_id: int) -> str:
+    """Sub-folder of one micro-batch's output: the same when it is replayed, and
+    another for a query that starts from a new checkpoint."""
+    query = spark.read.text(f"{checkpoint_path}/metadata").select(F.get_json_object("value", "$.id")).first()[0]
+    return f"run={query}/epoch={epoch_id}"
+
+
 def run_available(result: DataFrame, output_path: str, checkpoint_path: str,
                   query_name: str | None = None, strict_late_drop: bool = False,
                   state_partitions: int | None = None) -> StreamingQuery:

@@ -1,6 +1,7 @@
 """The command-line launcher runs the whole jobs from their flags."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from roadwatch.cli import run
 from roadwatch.sources.sinks import read_csv_lines
@@ -37,8 +38,15 @@ def test_stream_mode_appends_closed_windows(spark, scratch):
     run(["exit-lanes", "--input", f"{scratch}/in", "--output", f"{scratch}/o", "--stream", f"{scratch}/ck",
          "--once", "--quarantine", f"{scratch}/q"], spark)
     run(["segment-speed", "--input", f"{scratch}/in", "--segment", "52", "--output1", f"{scratch}/a",
-         "--output2", f"{scratch}/b", "--stream", f"{scratch}/ck2", "--once"], spark)
+         "--output2", f"{scratch}/b", "--stream", f"{scratch}/ck2", "--once", "--quarantine", f"{scratch}/q2"], spark)
     assert lines_of(spark, f"{scratch}/o") == ["10,0,4,2"]
     assert lines_of(spark, f"{scratch}/a") == ["1,0,95"]
     assert lines_of(spark, f"{scratch}/b") == ["1,0,95"]
     assert [r.line for r in spark.read.parquet(f"{scratch}/q").collect()] == ["bad"]
+
+
+def test_stream_mode_without_quarantine_stops_at_a_bad_line(spark, scratch):
+    # A collector file made up for the test.
+    write_files(f"{scratch}/in", {"a.csv": ["10,1,95,0,4,0,52,0", "bad"]})
+    with pytest.raises(StreamingQueryException, match="invalid report line"):
+        run(["exit-lanes", "--input", f"{scratch}/in", "--output", f"{scratch}/o", "--stream", f"{scratch}/ck", "--once"], spark)

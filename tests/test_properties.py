@@ -78,13 +78,13 @@ def test_stream_equals_batch_for_any_arrival_order(spark, tmp_path_factory, rows
 
     from roadwatch.streaming import queries as SQ
     from roadwatch.streaming.runner import run_available
-    from roadwatch.streaming.source import END_OF_INPUT_TIME, report_stream, with_event_time
+    from roadwatch.streaming.source import closing_rows, report_stream, with_event_time
 
     shuffled = rows[:]
     random.Random(seed).shuffle(shuffled)
     bounds = sorted({min(c, len(shuffled)) for c in cuts} | {0, len(shuffled)})
     pieces = [shuffled[a:b] for a, b in zip(bounds, bounds[1:]) if b > a]
-    pieces.append([(END_OF_INPUT_TIME, 0, 0, 0, 4, 0, 0, 0)])
+    pieces.append(closing_rows())
     root = str(tmp_path_factory.mktemp("stream"))
     for piece in pieces:
         spark.createDataFrame(piece, REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/src")

@@ -3,6 +3,7 @@
 import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from golden import EXIT_LANE_COUNTS, REPORTS, SEGMENT, SEGMENT_AVERAGE_SPEED, SEGMENT_FASTEST_VEHICLE, SPEED_RADAR
@@ -11,7 +12,7 @@ from roadwatch.schema import LINE_SCHEMA, REPORT_SCHEMA
 from roadwatch.streaming import queries as SQ
 from roadwatch.streaming.ingest import exit_lane_counts_zero_lateness_stream, ingest_line_stream, read_ingested
 from roadwatch.streaming.runner import run_available
-from roadwatch.streaming.source import END_OF_INPUT_TIME, end_of_input_line, line_stream, report_stream, with_event_time
+from roadwatch.streaming.source import closing_lines, closing_rows, line_stream, report_stream, with_event_time
 
 
 def append(spark, rows, path, schema=REPORT_SCHEMA):
@@ -28,7 +29,7 @@ def replay(spark, scratch, batches, build, lateness=21600, strict=False, end=Tru
     for b in batches[half:]:
         append(spark, b, src)
     if end:
-        append(spark, [(END_OF_INPUT_TIME, 0, 0, 0, 4, 0, 0, 0)], src)
+        append(spark, closing_rows(), src)
     run_available(build(with_event_time(report_stream(spark, src, 1), lateness)), out, ckpt, strict_late_drop=strict)
     return Counter(tuple(r) for r in spark.read.parquet(out).collect())
 
@@ -95,7 +96,7 @@ def test_zero_lateness_line_stream(spark, scratch):
                [(2, "c", 1, "3650,1,50,0,4,0,52,1")]]
     for b in batches:
         append(spark, b, src, LINE_SCHEMA)
-    append(spark, [end_of_input_line(3)], src, LINE_SCHEMA)
+    append(spark, [(3, "end", i, line) for i, line in enumerate(closing_lines())], src, LINE_SCHEMA)
     run_available(exit_lane_counts_zero_lateness_stream(line_stream(spark, src, 1)), out, ck, strict_late_drop=True)
     got = sorted((r.first_time, r.report_count) for r in spark.read.parquet(out).collect())
     assert got == [(10, 1), (3650, 2)]
@@ -128,7 +129,7 @@ def test_continuous_run_emits_closed_windows(spark, scratch):
 def test_single_read_feeds_both_segment_outputs(spark, scratch):
     from roadwatch.streaming.dual import read_segment_speed_stream_outputs, segment_speed_stream_job
     src = f"{scratch}/src"
-    for b in (REPORTS[:8], REPORTS[8:], [(END_OF_INPUT_TIME, 0, 0, 0, 4, 0, 0, 0)]):
+    for b in (REPORTS[:8], REPORTS[8:], closing_rows()):
         append(spark, b, src)
         segment_speed_stream_job(with_event_time(report_stream(spark, src, 1), 21600), SEGMENT,
                                  f"{scratch}/avg", f"{scratch}/fast", f"{scratch}/ck")
@@ -152,7 +153,7 @@ def test_collector_files_to_csv_stream(spark, scratch):
 
     run()
     write_files(src, {"b1/c0.csv": ["45,4,91,0,1,0,50,0", "3700,1,97,0,1,0,52,0"],
-                      "end/c.csv": [f"{END_OF_INPUT_TIME},0,0,0,4,0,0,0"]})
+                      "end/c.csv": closing_lines()})
     run()
     assert sorted(r.csv_line for r in read_csv_lines(spark, f"{scratch}/out").collect()) == \
         ["3700,0,1,[1]", "5,0,3,[1 - 1 - 4]"]
@@ -177,9 +178,42 @@ def test_radar_fleet_stream_equals_batch(spark, small_dir, scratch):
     reports, settings = read_reports(spark, small_dir), read_radar_settings(spark, small_dir)
     src = f"{scratch}/src"
     for piece in (reports.where("time < 10000"), reports.where("time >= 10000"),
-                  spark.createDataFrame([(END_OF_INPUT_TIME, 0, 0, 0, 4, 0, 0, 0)], REPORT_SCHEMA)):
+                  spark.createDataFrame(closing_rows(), REPORT_SCHEMA)):
         append(spark, piece.collect(), src)
         run_available(SQ.radar_fleet_stream(report_stream(spark, src, 1), settings, 21600),
                       f"{scratch}/out", f"{scratch}/ck")
     got = Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == Counter(tuple(r) for r in radar_fleet(reports, settings).collect())
+
+
+def test_far_future_report_of_another_lane_loses_nothing(spark, scratch):
+    # Made up for the test: a lane-1 report stamped in milliseconds.
+    batches = [[_exit(10), (1_700_000_000_000, 5, 50, 0, 1, 0, 52, 0)], [_exit(3700)], [_exit(7300)]]
+    got = replay(spark, scratch, batches, SQ.exit_lane_counts_stream, lateness=0)
+    assert got == Counter([(10, 0, 4, 1), (3700, 0, 4, 1), (7300, 0, 4, 1)])
+
+
+def test_any_64_bit_time_passes_a_stream(spark, scratch):
+    low, high = -2**63, 2**63 - 2
+    batches = [[_exit(low), _exit(10)], [_exit(high), _exit(high - 7200)]]
+    got = replay(spark, scratch, batches, SQ.exit_lane_counts_stream)
+    assert got == Counter([(t, 0, 4, 1) for t in (low, 10, high, high - 7200)])
+
+
+def test_new_checkpoint_keeps_earlier_output(spark, scratch):
+    from roadwatch.streaming.ingest import ingest_line_stream, read_ingested
+    for name in ("a", "b"):
+        # Collector lines made up for the test.
+        append(spark, [(0, name, 1, "10,1,50,0,4,0,52,1")], f"{scratch}/{name}", LINE_SCHEMA)
+        ingest_line_stream(line_stream(spark, f"{scratch}/{name}"), f"{scratch}/r", f"{scratch}/q", f"{scratch}/ck-{name}")
+    assert sorted(r.path for r in read_ingested(spark, f"{scratch}/r").collect()) == ["a", "b"]
+
+
+def test_strict_file_stream_stops_at_a_bad_line(spark, scratch):
+    from pyspark.errors import StreamingQueryException
+    from roadwatch.streaming.files import report_file_stream
+    from test_text import write_files
+    write_files(f"{scratch}/in", {"c.csv": ["5,1,95,0,4,0,52,0", "bad line made up for the test"]})
+    reports = report_file_stream(spark, f"{scratch}/in", 0, on_invalid="fail")
+    with pytest.raises(StreamingQueryException, match="invalid report line"):
+        run_available(SQ.exit_lane_counts_stream(reports), f"{scratch}/out", f"{scratch}/ck")
