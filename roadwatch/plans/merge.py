@@ -1,49 +1,54 @@
-"""Result tables kept current by merging each arriving batch of lines.
+"""Result tables kept current by merging arriving batches of lines.
 
 Every result here is built from mergeable aggregates (min, sum, count), so
-a table is the merge of per-batch partial aggregates.  Applying batch b:
+a table is the merge of per-batch partial aggregates.  All batches that have
+arrived are applied together, in a fixed number of jobs:
 
-1. decode its lines and aggregate them into partials per result key;
-2. write the partials into the ``(hour, batch=b)`` partitions of a partials
+1. decode the lines and aggregate them into partials per batch and result key;
+2. write the partials into the ``(hour, batch)`` partitions of a partials
    table with dynamic partition overwrite, replacing whatever an earlier
-   application of b left there;
-3. recompute the result rows of only the hours b touched, from all partials
-   of those hours (partition pruning reads nothing else), and overwrite
-   those hour partitions of the hour-partitioned results table;
-4. record b in the ledger.
+   application of the same batch left there;
+3. recompute the result rows of only the hours these batches touched, from all
+   partials of those hours, and overwrite those hours of the results table;
+4. record the batches in the ledger.
 
 Each step is idempotent, so applying a batch twice, or again after a crash
-at any point, changes nothing (a delivered batch's lines do not change).  Late lines land in old hours and simply
-re-merge those hours.
+at any point, changes nothing (a delivered batch's lines do not change).  Late
+lines land in old hours and simply re-merge those hours.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadwatch.functions.aggregates import time_xway_order
 from roadwatch.functions.time import hour_of
 from roadwatch.plans import params
-from roadwatch.schema import EXIT_LANE
+from roadwatch.plans.ingest import DECODED_LINES_SQL
+from roadwatch.schema import EXIT_LANE, REPORT_SCHEMA
 from roadwatch.session import scratch_path
 from roadwatch.sources.lines import decode_lines
+from roadwatch.sources.sinks import read_stored
 from roadwatch.sources.tables import read_report_lines
-from roadwatch.plans.ingest import DECODED_LINES_SQL
 
 _TWO_31 = 2147483648
 _TWO_32 = 4294967296
 
 
+BATCH_REPORT_SCHEMA = T.StructType([T.StructField("batch", T.IntegerType()), *REPORT_SCHEMA.fields])
+LEDGER_SCHEMA = "batch int, lines long, applied_at timestamp"
+
+
 @dataclass(frozen=True)
 class MergeSpec:
     """How one result table is split into partials and merged back."""
 
-    partial: Callable[[DataFrame], DataFrame]  # reports -> (hour, keys..., partial aggregates)
+    partial: Callable[[DataFrame], DataFrame]  # reports with batch -> (batch, hour, keys..., partial aggregates)
     merge: Callable[[DataFrame], DataFrame]  # partials -> (hour, keys..., result columns)
 
 
@@ -52,59 +57,40 @@ class MergedTable:
 
     def __init__(self, spark: SparkSession, root: str, spec: MergeSpec):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.spec = spec
-        self.partials_path = f"{self.root}/partials"
-        self.results_path = f"{self.root}/results"
-        self.ledger_path = f"{self.root}/ledger"
+        root = root.rstrip("/")
+        self.partials_path = f"{root}/partials"
+        self.results_path = f"{root}/results"
+        self.ledger_path = f"{root}/ledger"
+        partials = spec.partial(spark.createDataFrame([], BATCH_REPORT_SCHEMA))
+        self.partials_schema = partials.schema
+        self.results_schema = spec.merge(partials).schema
 
     def _overwrite_partitions(self, df: DataFrame, path: str, partition_cols: list[str]) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        # One task writes one partition folder, so no folder gets a file from every task.
+        df.repartition(*partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(*partition_cols).parquet(path)
 
-    def apply(self, lines: DataFrame, batch: int) -> None:
-        """Merge one batch of raw lines (columns line, ...) into the table."""
-        reports = decode_lines(lines)
-        partial = self.spec.partial(reports).withColumn("batch", F.lit(batch).cast("int"))
-        schema = partial.schema
-        self._overwrite_partitions(partial, self.partials_path, ["hour", "batch"])
-        hours = self._hours_of(batch, schema)
-        if hours:
-            # Read only the touched hour folders, with the known schema, so no
-            # other partition is listed or inferred.
-            touched = (self.spark.read.option("basePath", self.partials_path).schema(schema)
-                       .parquet(*[f"{self.partials_path}/hour={h}" for h in hours]))
-            self._overwrite_partitions(self.spec.merge(touched), self.results_path, ["hour"])
-        ledger = self.spark.createDataFrame([(int(batch), len(hours))], "batch int, hours_touched int") \
-            .withColumn("applied_at", F.current_timestamp())
-        self._overwrite_partitions(ledger, self.ledger_path, ["batch"])
-
-    def _hours_of(self, batch: int, schema) -> list[int]:
-        """Hours with partials of ``batch``, from the partition folders (a file
-        listing on the driver, no Spark job).  None for a batch without rows."""
-        try:
-            files = (self.spark.read.option("basePath", self.partials_path).schema(schema)
-                     .parquet(f"{self.partials_path}/hour=*/batch={batch}").inputFiles())
-        except Exception as err:  # no folder matches: the batch had no rows
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        return sorted({int(m.group(1)) for f in files for m in [re.search(r"/hour=(-?\d+)/", f)] if m})
-
-    def applied_batches(self) -> list[int]:
-        try:
-            return sorted(r[0] for r in self.spark.read.parquet(self.ledger_path).select("batch").collect())
-        except Exception as err:  # no batch applied yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
+    def apply(self, lines: DataFrame) -> None:
+        """Merge whole batches of raw lines (columns batch, line, ...) into the table."""
+        self._overwrite_partitions(self.spec.partial(decode_lines(lines, keep=["batch"])), self.partials_path,
+                                   ["hour", "batch"])
+        applied = lines.groupBy("batch").agg(F.count("*").alias("lines")).withColumn("applied_at", F.current_timestamp())
+        partials = read_stored(self.spark, self.partials_path, self.partials_schema)
+        hours = partials.join(applied, "batch", "left_semi").select("hour").distinct()
+        self._overwrite_partitions(self.spec.merge(partials.join(hours, "hour", "left_semi")), self.results_path, ["hour"])
+        self._overwrite_partitions(applied, self.ledger_path, ["batch"])
+
+    def ledger(self) -> DataFrame:
+        """The batches applied so far: batch, lines and applied_at."""
+        return read_stored(self.spark, self.ledger_path, LEDGER_SCHEMA)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.results_path).withColumn("hour", F.col("hour").cast("long"))
+        return read_stored(self.spark, self.results_path, self.results_schema)
 
 
 def _exit_lane_partial(reports: DataFrame) -> DataFrame:
-    return reports.where(F.col("lane") == EXIT_LANE).groupBy(hour_of("time").alias("hour"), "xway").agg(
+    return reports.where(F.col("lane") == EXIT_LANE).groupBy("batch", hour_of("time").alias("hour"), "xway").agg(
         F.min("time").alias("first_time"), F.count(F.lit(1)).alias("report_count"))
 
 
@@ -119,7 +105,7 @@ EXIT_LANE_COUNTS = MergeSpec(partial=_exit_lane_partial, merge=_exit_lane_merge)
 
 def _segment_partial(segment: int):
     def partial(reports: DataFrame) -> DataFrame:
-        return reports.where(F.col("seg") == segment).groupBy(hour_of("time").alias("hour"), "vid").agg(
+        return reports.where(F.col("seg") == segment).groupBy("batch", hour_of("time").alias("hour"), "vid").agg(
             F.min(time_xway_order()).alias("first_key"),
             F.sum(F.col("speed").cast("long")).alias("speed_sum"),
             F.count(F.lit(1)).alias("report_count"))
@@ -138,23 +124,16 @@ def segment_average_speed_spec(segment: int) -> MergeSpec:
     return MergeSpec(partial=_segment_partial(segment), merge=_segment_merge)
 
 
-def apply_batches(table: MergedTable, lines: DataFrame) -> None:
-    """Apply every batch of ``lines`` in ascending batch order."""
-    batches = sorted(r[0] for r in lines.select("batch").distinct().collect())
-    for b in batches:
-        table.apply(lines.where(F.col("batch") == b), b)
-
-
 def run_exit_lane_counts_merge(spark: SparkSession, folder: str) -> DataFrame:
     table = MergedTable(spark, scratch_path(spark, "exit-lane-merge"), EXIT_LANE_COUNTS)
-    apply_batches(table, read_report_lines(spark, folder))
+    table.apply(read_report_lines(spark, folder))
     return table.read().select("hour", "xway", "first_time", "lane", "report_count")
 
 
 def run_segment_average_speed_merge(spark: SparkSession, folder: str) -> DataFrame:
     table = MergedTable(spark, scratch_path(spark, "segment-average-merge"),
                         segment_average_speed_spec(params.WATCHED_SEGMENT))
-    apply_batches(table, read_report_lines(spark, folder))
+    table.apply(read_report_lines(spark, folder))
     return table.read().select("hour", "vid", "xway", "avg_speed", "report_count")
 
 

@@ -14,14 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def require_new(spark: SparkSession, *paths: str | None) -> None:
     """Raise if any of the output folders exists, before a job does any work."""
     for path in filter(None, paths):
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        if path_exists(spark, path):
             raise FileExistsError(f"output folder exists: {path}")
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A Parquet folder that a job appends to; without rows while nothing has been written to it."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def csv_lines(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One ``csv_line`` string per row."""
     columns = columns or df.columns
@@ -39,5 +50,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """A written CSV folder back as typed rows."""
+    """A written CSV folder back as typed rows; none while nothing has been written to it."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("header", "false").option("mode", "FAILFAST").csv(path)

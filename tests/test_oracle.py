@@ -74,17 +74,31 @@ def test_merge_equals_batch_and_is_idempotent(spark, small_dir, scratch):
     from roadwatch.sources.tables import read_report_lines
     lines = read_report_lines(spark, small_dir)
     table = merge.MergedTable(spark, f"{scratch}/merged", merge.EXIT_LANE_COUNTS)
-    batches = sorted(r[0] for r in lines.select("batch").distinct().collect())[:12]
-    subset = lines.where(F.col("batch").isin(batches))
-    for b in batches:
-        table.apply(subset.where(F.col("batch") == b), b)
+    batches = sorted(r[0] for r in lines.select("batch").distinct().collect())
+    half = len(batches) // 2
+    table.apply(lines.where(F.col("batch").isin(batches[half:])))
+    table.apply(lines.where(F.col("batch").isin(batches[:half])))
     first = sorted(tuple(r) for r in table.read().collect())
-    table.apply(subset.where(F.col("batch") == batches[3]), batches[3])
-    again = sorted(tuple(r) for r in table.read().collect())
-    assert first == again
-    assert table.applied_batches() == batches
-    sql = merge.EXIT_LANE_COUNTS_MERGE_SQL.replace("FROM report_lines", f"FROM report_lines WHERE batch IN ({','.join(map(str, batches))})")
-    assert_same(table.read().select("hour", "xway", "first_time", "lane", "report_count"), small_dir, sql)
+    table.apply(lines.where(F.col("batch") == batches[3]))
+    assert sorted(tuple(r) for r in table.read().collect()) == first
+    assert sorted(r.batch for r in table.ledger().collect()) == batches
+    assert_same(table.read().select("hour", "xway", "first_time", "lane", "report_count"), small_dir,
+                merge.EXIT_LANE_COUNTS_MERGE_SQL)
+
+
+def test_segment_average_merge_takes_late_lines(spark, scratch):
+    from roadwatch.schema import LINE_SCHEMA
+    table = merge.MergedTable(spark, f"{scratch}/merged", merge.segment_average_speed_spec(30))
+    table.apply(spark.createDataFrame([], LINE_SCHEMA))
+    assert table.read().count() == 0 and table.ledger().count() == 0
+    # Collector lines made up for the test; the second batch brings an earlier report of vehicle 7.
+    table.apply(spark.createDataFrame([(1, "a", 1, "100,7,50,2,1,0,30,1"), (1, "a", 2, "3700,7,40,2,1,0,30,1"),
+                                       (1, "a", 3, "100,8,50,2,1,0,31,1")], LINE_SCHEMA))
+    table.apply(spark.createDataFrame([(2, "b", 1, "90,7,61,5,1,0,30,1"), (2, "b", 2, "broken")], LINE_SCHEMA))
+    table.apply(spark.createDataFrame([(3, "c", 1, "broken")], LINE_SCHEMA))
+    rows = table.read().select("hour", "vid", "xway", "avg_speed", "report_count").collect()
+    assert sorted(map(tuple, rows)) == [(0, 7, 5, 55, 2), (1, 7, 2, 40, 1)]
+    assert sorted(r.batch for r in table.ledger().collect()) == [1, 2, 3]
 
 
 def test_ingest_accounts_for_every_line(spark, small_dir, scratch):
