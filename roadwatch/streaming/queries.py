@@ -53,10 +53,10 @@ def speed_radar_stream(reports: DataFrame, start_segment: int, end_segment: int,
 
 
 def segment_averages_stream(reports: DataFrame, segment: int) -> DataFrame:
-    """(window, index, vid, xway, avg_speed) per vehicle and hour in one segment."""
+    """(window, index, vid, xway, avg_speed, report_count) per vehicle and hour in one segment."""
     seg = reports.where(F.col("seg") == segment)
     return seg.groupBy(*_window(HOUR_SECONDS), "vid").agg(
-        credited_xway().alias("xway"), integer_average().alias("avg_speed"))
+        credited_xway().alias("xway"), integer_average().alias("avg_speed"), report_count().alias("report_count"))
 
 
 def segment_average_speed_stream(reports: DataFrame, segment: int) -> DataFrame:

@@ -46,6 +46,14 @@ def start_with_settings(spark, settings: dict, start_fn):
                 spark.conf.set(k, v)
 
 
+def stream_settings(strict_late_drop: bool, state_partitions: int | None) -> dict:
+    """Session settings a new query starts with (see :func:`run_available`)."""
+    settings = {_ALLOW_MULTIPLE: "false"} if strict_late_drop else {}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(int(state_partitions))
+    return settings
+
+
 def batch_folder(spark, checkpoint_path: str, epoch_id: int) -> str:
     """Sub-folder of one micro-batch's output: the same when it is replayed, and
     another for a query that starts from a new checkpoint."""
@@ -63,11 +71,7 @@ def run_available(result: DataFrame, output_path: str, checkpoint_path: str,
     sets the number of state-store partitions when the checkpoint is new
     (later restarts keep the checkpoint's number).
     """
-    settings = {}
-    if strict_late_drop:
-        settings[_ALLOW_MULTIPLE] = "false"
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(int(state_partitions))
+    settings = stream_settings(strict_late_drop, state_partitions)
     writer = _writer(result, output_path, checkpoint_path, query_name).trigger(availableNow=True)
     query = start_with_settings(result.sparkSession, settings, writer.start)
     query.awaitTermination()

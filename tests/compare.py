@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("position_reports", "report_lines", "radar_settings", "segment_watches")
+TABLES = ("position_reports", "report_lines", "radar_settings", "segment_watches", "incident_reports")
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
