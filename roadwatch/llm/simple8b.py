@@ -16,15 +16,19 @@ def pack(blocks: list[np.ndarray]) -> list[np.ndarray]:
     """Words (uint64) for each block of uint64 numbers, taking as many numbers into each word as fit."""
     numbers = np.concatenate([*blocks, np.zeros(0, np.uint64)])
     n, ends = len(numbers), np.cumsum([len(b) for b in blocks])
-    # No word reaches into the next block.
-    room = np.repeat(ends, [len(b) for b in blocks]) - np.arange(n)
-    best = np.zeros(n, np.uint8)
+    # One place stays free after each block, so that no word reaches into the next.
+    places = np.arange(n) + np.repeat(np.arange(len(blocks)), [len(b) for b in blocks])
+    best = np.zeros(n + len(blocks), np.uint8)
+    fitting, where = numbers, places
     for selector in range(len(PACKINGS), 0, -1):
         count, bits = PACKINGS[selector - 1]
-        large = numbers >= np.uint64(1 << bits)
-        if n >= count and n - np.count_nonzero(large) >= count:
-            before = np.concatenate(([0], np.cumsum(large, dtype=np.int32)))
-            best[:n - count + 1][(before[count:] == before[:n - count + 1]) & (room[:n - count + 1] >= count)] = selector
+        small = fitting < np.uint64(1 << bits)
+        fitting, where = fitting[small], where[small]
+        if len(where) < count:
+            break
+        first = where[:len(where) - count + 1]
+        best[first[where[count - 1:] - first == count - 1]] = selector
+    best = best[places]
     steps = np.array([1, *[count for count, _ in PACKINGS]])[best].tolist()
     at, firsts = 0, []
     while at < n:

@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,13 +36,13 @@ ENTRY = np.dtype([("id", "<i8"), ("tokens", "<i8"), ("word", "<i8")])
 NO_ID = np.iinfo(np.int64).min
 # Packed bytes after which a file is closed, and words remembered by one worker.
 FILE_BYTES = 16 << 20
-CACHE_WORDS = 400_000
+CACHE_WORDS = 200_000
 # Packed words that are read at a time.
 WORDS_AT_ONCE = 1 << 18
 
 
 # ASCII punctuation, which the tokenizer cuts off a word; an apostrophe may stay with letters.
-PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 # The character that stands for each byte inside the model: itself where it is printable, else the next free one.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_CHARS = {b: chr(b) for b in PRINTABLE}
@@ -61,43 +62,60 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.tokenize = self.tokenizer.model.tokenize
-        self.cache: dict[bytes, bytes] = {}
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode the words that the cache lacks, many in one call."""
-        new = [w for w in words if w not in self.cache]
-        if len(self.cache) + len(new) > CACHE_WORDS:
-            self.cache.clear()
-            new = list(words)
-        rest = []
-        for word in new:
-            letters = word.rstrip(PUNCTUATION)
-            found = self.letter_ids(letters)
-            if found is None:
-                rest.append(word)
+        # Packed ids by word.  When the first is full it replaces the second, which words in use have left by then.
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def remember(self, word: str, ids: bytes) -> bytes:
+        if len(self.recent) >= CACHE_WORDS:
+            self.older, self.recent = self.recent, {}
+        self.recent[word] = ids
+        return ids
+
+    def recall(self, word: str) -> bytes | None:
+        found = self.recent.get(word)
+        if found is None and word in self.older:
+            found = self.remember(word, self.older[word])
+        return found
+
+    def piece_ids(self, piece: str) -> bytes:
+        """The ids of lower-case letters or of punctuation, which the tokenizer leaves in one piece."""
+        found = self.recall(piece)
+        if found is None:
+            tokens = self.tokenize(piece if piece.isascii() else "".join([BYTE_CHARS[b] for b in piece.encode()]))
+            found = self.remember(piece, array("I", [t.id for t in tokens]).tobytes())
+        return found
+
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        found: list[bytes | None] = []
+        for word in words:
+            start = word.rstrip(PUNCTUATION)
+            letters = start.lower()
+            if letters.isalpha() and (letters.isascii() or max(letters) < "\u0250"):
+                ids = self.piece_ids(letters)
+                found.append(ids if len(start) == len(word) else ids + self.piece_ids(word[len(start):]))
             else:
-                self.cache[word] = found + self.model_ids(word[len(letters):])
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
-        self.cache.update((w, array("I", e.ids).tobytes()) for w, e in zip(rest, found))
-
-    def model_ids(self, piece: bytes) -> bytes:
-        if not piece:
-            return b""
-        return array("I", [t.id for t in self.tokenize("".join([BYTE_CHARS[b] for b in piece]))]).tobytes()
-
-    def letter_ids(self, word: bytes) -> bytes | None:
-        """The ids of a word made of Latin letters only, else None."""
-        text = word.decode().lower()
-        if not text.isalpha() or max(text) >= "\u0250":
-            return None
-        lower = text.encode()
-        return self.cache.get(lower) or self.model_ids(lower)
+                found.append(self.recall(word))
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        encoded = self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)
+        for i, tokens in zip(rest, encoded):
+            found[i] = self.remember(words[i], array("I", tokens.ids).tobytes())
+        return found
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text, as 32-bit integers."""
-        split = [text.split() for text in texts]
-        self.learn(set().union(*split))
-        return [np.frombuffer(b"".join(map(self.cache.__getitem__, words)), "<u4") for words in split]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).cast(pa.large_string()))
+        words = split.values.dictionary_encode()
+        known = self.word_ids(words.dictionary.to_pylist())
+        lengths = np.array([len(ids) // 4 for ids in known], np.int64)
+        begins = np.cumsum(lengths) - lengths
+        which = words.indices.to_numpy()
+        counts = lengths[which]
+        ends = np.concatenate(([0], np.cumsum(counts)))
+        source = np.repeat(begins[which] - ends[:-1], counts) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(known), "<u4")[source]
+        cuts = ends[split.offsets.to_numpy()].tolist()
+        return [ids[i:j] for i, j in zip(cuts, cuts[1:])]
 
 
 @lru_cache(2)
