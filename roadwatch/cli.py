@@ -11,9 +11,10 @@ Every parameter is required and checked before any data is read.
 With ``--stream CHECKPOINT_DIR`` a job instead watches its input folder and
 appends each window's CSV lines as the watermark closes it (``--lateness``
 seconds of disorder allowed, default 0), restarting from the checkpoint
-after a stop; ``--once`` processes what has arrived and stops.  In stream
-mode invalid lines are skipped, or appended with their file to
-``--quarantine``.
+after a stop; ``--once`` processes what has arrived and stops.  ``--last``
+does the same for the last files there will be, and closes every window; files
+that come later count as late.  With ``--quarantine`` invalid lines are
+appended there with their file.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from roadwatch.plans.jobs import (
 from roadwatch.plans.radar import check_radar
 from roadwatch.session import build_session
 from roadwatch.streaming.dual import segment_speed_stream_job
-from roadwatch.streaming.files import csv_stream_job, quarantine_stream_job, report_file_stream
+from roadwatch.streaming.files import csv_stream_job, quarantine_stream_job, report_file_stream, write_closing_lines
 from roadwatch.streaming.queries import exit_lane_counts_stream, speed_radar_stream
 
 
@@ -42,6 +43,7 @@ def parser() -> argparse.ArgumentParser:
         s.add_argument("--stream", metavar="CHECKPOINT_DIR", help="run as a stream with this checkpoint folder")
         s.add_argument("--lateness", type=int, default=0, help="seconds of disorder a stream allows")
         s.add_argument("--once", action="store_true", help="stream: process what has arrived, then stop")
+        s.add_argument("--last", action="store_true", help="stream: as --once, and close every window, as no more files will come")
         return s
 
     s = job("exit-lanes", "hourly exit-lane report counts per expressway")
@@ -61,8 +63,11 @@ def parser() -> argparse.ArgumentParser:
 
 def run_stream(args, spark) -> None:
     """The job as a stream over arriving files (see the module notes)."""
-    reports = report_file_stream(spark, args.input, args.lateness, on_invalid="skip" if args.quarantine else "fail")
     ckpt = args.stream.rstrip("/")
+    args.once = args.once or args.last
+    write_closing_lines(spark, f"{ckpt}/closing", args.last)
+    reports = report_file_stream(spark, args.input, args.lateness, on_invalid="skip" if args.quarantine else "fail",
+                                 closing_folder=f"{ckpt}/closing")
     keep_running = not args.once
     queries = []
     if args.quarantine:

@@ -19,7 +19,7 @@ from roadwatch.functions.decode import decoded_report_or_fail
 from roadwatch.sources.lines import decode_lines, reject_lines
 from roadwatch.sources.sinks import csv_lines
 from roadwatch.streaming.runner import start_with_settings
-from roadwatch.streaming.source import with_event_time
+from roadwatch.streaming.source import closing_lines, with_event_time
 
 
 def collector_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -30,16 +30,27 @@ def collector_line_stream(spark: SparkSession, folder: str, max_files_per_trigge
     return reader.text(folder).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
 
 
+def write_closing_lines(spark: SparkSession, folder: str, input_ended: bool) -> None:
+    """Make the folder that tells a stream of the end of its input, and once that has come, say so there."""
+    lines = closing_lines() if input_ended else []
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.mode("append").text(folder)
+
+
 def report_file_stream(spark: SparkSession, folder: str, lateness_seconds: int,
-                       max_files_per_trigger: int | None = None, on_invalid: str = "skip") -> DataFrame:
+                       max_files_per_trigger: int | None = None, on_invalid: str = "skip",
+                       closing_folder: str | None = None) -> DataFrame:
     """Strictly decoded reports from arriving files, with event time and watermark.
 
     With ``on_invalid="fail"`` the first line that does not decode stops the
     stream; ``"skip"`` leaves such lines to :func:`quarantine_stream_job`.
+    ``closing_folder`` is one of :func:`write_closing_lines`; a checkpoint
+    belongs to a stream with or without it.
     """
     if on_invalid not in ("skip", "fail"):
         raise ValueError("on_invalid must be skip or fail")
     lines = collector_line_stream(spark, folder, max_files_per_trigger)
+    if closing_folder:
+        lines = lines.union(collector_line_stream(spark, closing_folder))
     if on_invalid == "fail":
         report = decoded_report_or_fail(F.col("line"), F.col("file")).alias("report")
         return with_event_time(lines.select(report).select("report.*"), lateness_seconds)

@@ -45,6 +45,19 @@ def test_stream_mode_appends_closed_windows(spark, scratch):
     assert [r.line for r in spark.read.parquet(f"{scratch}/q").collect()] == ["bad"]
 
 
+def test_last_files_of_a_stream_close_every_window(spark, scratch):
+    # Collector files made up for the test.
+    run_job = ["segment-speed", "--input", f"{scratch}/in", "--segment", "52", "--output1", f"{scratch}/a",
+               "--output2", f"{scratch}/b", "--stream", f"{scratch}/ck"]
+    write_files(f"{scratch}/in", {"a.csv": ["10,1,95,0,4,0,52,0", "3700,2,50,0,4,0,52,0"]})
+    run([*run_job, "--once"], spark)
+    assert lines_of(spark, f"{scratch}/a") == ["1,0,95"]
+    write_files(f"{scratch}/in", {"b.csv": ["3800,3,60,0,4,0,52,0"]})
+    run([*run_job, "--last"], spark)
+    assert lines_of(spark, f"{scratch}/a") == ["1,0,95", "2,0,50", "3,0,60"]
+    assert lines_of(spark, f"{scratch}/b") == ["1,0,95", "3,0,60"]
+
+
 def test_stream_mode_without_quarantine_stops_at_a_bad_line(spark, scratch):
     # A collector file made up for the test.
     write_files(f"{scratch}/in", {"a.csv": ["10,1,95,0,4,0,52,0", "bad"]})
