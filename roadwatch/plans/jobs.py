@@ -15,7 +15,7 @@ that number them; nothing is cached in executor memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.decode import decoded_report_or_fail, field_values, line_is_valid
@@ -24,7 +24,7 @@ from roadwatch.operators.ranking import fastest_per_group
 from roadwatch.plans.exit_lane import exit_lane_counts
 from roadwatch.plans.radar import check_radar, speed_radar
 from roadwatch.plans.segment_speed import segment_averages
-from roadwatch.schema import REPORT_COLUMNS
+from roadwatch.schema import EASTBOUND, EXIT_LANE, REPORT_COLUMNS
 from roadwatch.session import materialize, scratch_path
 from roadwatch.sources.sinks import read_csv, require_new, write_csv
 from roadwatch.sources.text import number_lines, read_raw_lines, relative_path
@@ -37,9 +37,9 @@ VEHICLE_SPEED_COLUMNS = ["vid", "xway", "avg_speed"]
 
 
 class DecodedFiles:
-    """Typed reports decoded from a folder of text files, plus their rejects."""
+    """Typed reports decoded from a folder of text files, at least those ``wanted``, plus the rejects."""
 
-    def __init__(self, spark: SparkSession, input_root: str, on_invalid: str):
+    def __init__(self, spark: SparkSession, input_root: str, on_invalid: str, wanted: Column):
         if on_invalid not in ON_INVALID:
             raise ValueError(f"on_invalid must be one of {ON_INVALID}")
         self.root = input_root
@@ -53,11 +53,14 @@ class DecodedFiles:
             path = scratch_path(spark, "decoded-lines")
             valid = line_is_valid(F.col("line"))
             fields = [F.when(valid, v).alias(c) for c, v in zip(REPORT_COLUMNS, field_values(F.col("line")))]
-            raw.select("_fp", "_block", "_rid", valid.alias("_valid"), *fields,
-                       F.when(~valid, F.col("line")).alias("line")) \
+            decoded = raw.select("_fp", "_block", "_rid", valid.alias("_valid"), *fields,
+                                 F.when(~valid, F.col("line")).alias("line"))
+            # Every line keeps its place, which numbers the rejects; only wanted reports keep their fields.
+            decoded.select("_fp", "_block", "_rid", "_valid", wanted.alias("_wanted"),
+                           *[F.when(wanted, F.col(c)).alias(c) for c in REPORT_COLUMNS], "line") \
                 .write.mode("errorifexists").parquet(path)
             self._staged = spark.read.parquet(path)
-            self.reports = self._staged.where(F.col("_valid")).select(*REPORT_COLUMNS)
+            self.reports = self._staged.where("_wanted").select(*REPORT_COLUMNS)
 
     def write_quarantine(self, path: str) -> None:
         """Write rejected lines as (path, line_no, line) Parquet; no-op in fail mode."""
@@ -81,7 +84,7 @@ def exit_lane_job(spark: SparkSession, input_root: str, output_path: str,
     """Hourly exit-lane counts per expressway from raw report files, as CSV."""
     _check_mode(on_invalid, quarantine_path)
     require_new(spark, output_path, quarantine_path)
-    files = DecodedFiles(spark, input_root, on_invalid)
+    files = DecodedFiles(spark, input_root, on_invalid, F.col("lane") == EXIT_LANE)
     write_csv(exit_lane_counts(files.reports), output_path, EXIT_LANE_COLUMNS)
     files.write_quarantine(quarantine_path)
 
@@ -94,7 +97,8 @@ def speed_radar_job(spark: SparkSession, input_root: str, output_path: str, star
     check_radar(start_segment, end_segment, speed_limit, window_seconds)
     _check_mode(on_invalid, quarantine_path)
     require_new(spark, output_path, quarantine_path)
-    files = DecodedFiles(spark, input_root, on_invalid)
+    files = DecodedFiles(spark, input_root, on_invalid, (F.col("dir") == EASTBOUND) & (F.col("speed") > speed_limit)
+                         & F.col("seg").between(start_segment, end_segment))
     result = speed_radar(files.reports, start_segment, end_segment, speed_limit, window_seconds)
     write_csv(result, output_path, RADAR_COLUMNS)
     files.write_quarantine(quarantine_path)
@@ -111,8 +115,8 @@ def segment_speed_job(spark: SparkSession, input_root: str, averages_path: str,
     filters.require_int("segment", segment)
     _check_mode(on_invalid, quarantine_path)
     require_new(spark, averages_path, fastest_path, quarantine_path)
-    files = DecodedFiles(spark, input_root, on_invalid)
-    averages = materialize(segment_averages(files.reports, segment))
+    files = DecodedFiles(spark, input_root, on_invalid, F.col("seg") == segment)
+    averages =materialize(segment_averages(files.reports, segment))
     write_csv(filters.vehicle_speed(averages), averages_path, VEHICLE_SPEED_COLUMNS)
     fastest = fastest_per_group(averages, ["hour", "xway"])
     write_csv(filters.vehicle_speed(fastest), fastest_path, VEHICLE_SPEED_COLUMNS)
