@@ -35,8 +35,10 @@ WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
 # Stands between texts; no character has this number.
 BETWEEN = 0x110000
 
+# Bytes of text that are scanned at a time; the scan's arrays take some sixty times as much memory.
+SCAN_BYTES = 1 << 20
 # Pieces remembered by one worker; beyond that it starts afresh.
-CACHE_PIECES = 1_000_000
+CACHE_PIECES = 100_000
 
 
 def step(state: int, kind: int) -> tuple[int, bool]:
@@ -176,7 +178,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(ranks_path)
-        for rows, texts in text_groups(batches, "text"):
+        for rows, texts in text_groups(batches, "text", SCAN_BYTES):
             ids = words.encode([t.decode() for t in texts])
             offsets = [np.cumsum(n) - n for n in (words.lengths[i] for i in ids)]
             yield pa.RecordBatch.from_arrays([rows.column("id"), lists(ids), lists(offsets)], ["id", "token_ids", "offsets"])

@@ -44,13 +44,13 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-def text_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def text_groups(batches: Iterator[pa.RecordBatch], column: str, group_bytes: int = GROUP_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut Arrow batches into groups of bounded text size, with the texts as UTF-8 (null: empty)."""
     for batch in batches:
         texts = batch.column(column).cast(pa.binary()).to_pylist()
         start, size = 0, 0
         for i, text in enumerate(texts):
-            if i > start and size + len(text or b"") > GROUP_BYTES:
+            if i > start and size + len(text or b"") > group_bytes:
                 yield batch.slice(start, i - start), [t or b"" for t in texts[start:i]]
                 start, size = i, 0
             size += len(text or b"")
