@@ -35,7 +35,7 @@ WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
 # Stands between texts; no character has this number.
 BETWEEN = 0x110000
 
-# Bytes of text that are scanned at a time; the scan's arrays take some sixty times as much memory.
+# Bytes of text that are scanned at a time; the scan's arrays take about fifty times as much memory.
 SCAN_BYTES = 1 << 20
 # Pieces remembered by one worker; beyond that it starts afresh.
 CACHE_PIECES = 100_000
