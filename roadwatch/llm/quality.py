@@ -1,7 +1,7 @@
 """Text quality rules: fixed counts, and how far a text's make-up lies from its language's.
 
 Each text's histograms of character classes and of common words are compared
-with those of all texts in the same language by Jensen-Shannon distance.
+with those of good prose in the same language by Jensen-Shannon distance.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.common import read_documents, stored, text_groups, text_key
+from roadwatch.llm.common import read_documents, text_groups, text_key
+from roadwatch.llm.language_references import REFERENCES
 
 MIN_WORDS = 10
 WINDOW_WORDS = 5
@@ -32,19 +33,13 @@ for _i, _chars in enumerate(CLASSES.values()):
 CLASS_OF[0x80:0xC0] = LATER
 CLASS_OF[0xC0:] = WIDE
 
-# Frequent words of English, German, French and Spanish.
-COMMON_WORDS = (
-    "the of and to in a is that for it as was with be by on at are this or an "
-    "der die und den von zu das mit sich des auf ist im dem nicht ein eine "
-    "de la le et les des en un du une que est pour qui dans par sur "
-    "el y los se las por para con no su al lo").split()
-COMMON = {w.encode(): i for i, w in enumerate(dict.fromkeys(COMMON_WORDS))}
+# Each language's common words and their places in its histogram.
+COMMON = {language: {w.encode(): i for i, w in enumerate(words)} for language, (_, words) in REFERENCES.items()}
 
-# A text is rejected if both distances are larger; the least words and reference words they need.
+# A text is rejected if both distances are larger; the least words they need.
 MAX_CLASS_DISTANCE = 0.14
 MAX_WORD_DISTANCE = 0.28
 MIN_JUDGED_WORDS = 50
-MIN_REFERENCE_WORDS = 5000
 
 
 def repeated_words(line: bytes, ends: list[int]) -> int:
@@ -61,7 +56,7 @@ def repeated_words(line: bytes, ends: list[int]) -> int:
     return int(np.count_nonzero(np.cumsum(inside)))
 
 
-def measure(text: bytes) -> tuple[int, int, int, int, int, list[int], list[int]]:
+def measure(text: bytes, language: str = "") -> tuple[int, int, int, int, int, list[int], list[int]]:
     """Words, characters in words, symbols, repeated lines, repeated words, and both histograms."""
     classes = np.bincount(CLASS_OF[np.frombuffer(text, np.uint8)], minlength=LATER + 1)[:LATER].tolist()
     words = text.split()
@@ -73,9 +68,10 @@ def measure(text: bytes) -> tuple[int, int, int, int, int, list[int], list[int]]
             again += 1
         elif line.strip():
             seen.add(line)
-    common = [0] * (len(COMMON) + 1)
-    for place, n in Counter(map(COMMON.get, text.lower().split())).items():
-        common[len(COMMON) if place is None else place] = n
+    places = COMMON.get(language, {})
+    common = [0] * (len(places) + 1)
+    for place, n in Counter(map(places.get, text.lower().split())).items():
+        common[len(places) if place is None else place] = n
     return len(words), sum(classes[1:]), classes[1], again, repeated_words(b" ".join(words), ends), classes, common
 
 
@@ -87,11 +83,13 @@ def measures(docs: DataFrame, id_col: str, text_col: str, language_col: str) ->
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_groups(batches, "text"):
             columns = [pa.array(x, pa.list_(pa.int64()) if kind.startswith("array") else pa.int64())
-                       for x, kind in zip(zip(*map(measure, texts)), MEASURES.values())]
+                       for x, kind in zip(zip(*map(measure, texts, rows.column("language").to_pylist())), MEASURES.values())]
             yield pa.RecordBatch.from_arrays([*rows.columns[:3], *columns], [*rows.schema.names[:3], *MEASURES])
 
+    # Without a region, as in en-US.
+    language = F.lower(F.regexp_extract(F.coalesce(F.col(language_col).cast("string"), F.lit("")), "^[A-Za-z]+", 0))
     rows = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"),
-                       F.coalesce(F.col(language_col).cast("string"), F.lit("")).alias("language"), F.col(text_col).alias("text"))
+                       language.alias("language"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(work, f"id {kind}, text_key long, language string, " + ", ".join(f"{k} {v}" for k, v in MEASURES.items()))
 
@@ -110,30 +108,29 @@ def divergence(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
 
 
+def numbers(values: list[float]) -> Column:
+    return F.array(*[F.lit(float(v)) for v in values])
+
+
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang",
                   max_class_distance: float = MAX_CLASS_DISTANCE, max_word_distance: float = MAX_WORD_DISTANCE) -> DataFrame:
     """One row per input row: id, text_key, the counts, class_distance, word_distance, base_failed and kept.
 
     A text fails the fixed rules with under ten words, or with over a fifth
     of its words in repeated windows.  The distances are null, and reject
-    nothing, for texts under 50 words and languages under 5,000.  Texts
-    without a language are compared with each other.
+    nothing, for texts under 50 words and languages without a reference.
     """
-    found = stored(measures(docs, id_col, text_col, language_col), "quality")
-    sizes = {"classes": LATER, "common": len(COMMON) + 1}
-    sums = [F.sum(F.col(c)[i]).alias(f"{c}_{i}") for c, n in sizes.items() for i in range(n)]
-    reference = found.groupBy("language").agg(F.sum("n_words").alias("reference_words"), *sums).select(
-        "language", "reference_words", *[shares(F.array(*[f"{c}_{i}" for i in range(n)])).alias(f"{c}_shares") for c, n in sizes.items()])
-    enough = (F.col("n_words") >= MIN_JUDGED_WORDS) & (F.col("reference_words") >= MIN_REFERENCE_WORDS)
+    found = measures(docs, id_col, text_col, language_col)
+    reference = F.try_element_at(F.create_map(*[x for language, (classes, words) in REFERENCES.items() for x in (
+        F.lit(language), F.struct(numbers(classes).alias("classes"), numbers([*words.values(), 1 - sum(words.values())]).alias("common")))]), F.col("language"))
+    enough, known = F.col("n_words") >= MIN_JUDGED_WORDS, F.col("language").isin(*REFERENCES)
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    judged = found.join(stored(reference, "quality-languages"), "language").select(
-        "id", "text_key", *list(MEASURES)[:5],
-        F.when(enough, divergence(shares(F.col("classes")), F.col("classes_shares"))).alias("class_distance"),
-        F.when(enough, divergence(shares(F.col("common")), F.col("common_shares"))).alias("word_distance"),
+    judged = found.select(
+        "id", "text_key", *list(MEASURES)[:5], F.when(enough & known, divergence(shares(F.col("classes")), reference["classes"])).alias("class_distance"),
+        F.when(enough & known, divergence(shares(F.col("common")), reference["common"])).alias("word_distance"),
         base_failed.alias("base_failed"))
-    strange = (F.coalesce("class_distance", F.lit(0.0)) > max_class_distance) & (
-        F.coalesce("word_distance", F.lit(0.0)) > max_word_distance)
-    return judged.withColumn("kept", ~F.col("base_failed") & ~strange)
+    strange = (F.col("class_distance") > max_class_distance) & (F.col("word_distance") > max_word_distance)
+    return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False)))
 
 
 def drop_low_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
