@@ -16,3 +16,6 @@ REFERENCES = {
     "fr": ([0.1651, 0.0, 0.0025, 0.0253, 0.0125, 0.7053, 0.0002, 0.0891],
            {"de": 0.0553, "la": 0.0295, "le": 0.0208, "et": 0.0160, "les": 0.0133, "des": 0.0123, "en": 0.0114, "un": 0.0097, "du": 0.0085, "une": 0.0068, "pour": 0.0064, "que": 0.0061, "est": 0.0057, "dans": 0.0054, "qui": 0.0049, "au": 0.0046, "par": 0.0044, "sur": 0.0042, "pas": 0.0036, "avec": 0.0035}),
 }
+
+# For every other language: letters of any script with white space, symbols, digits, stops, other ASCII; the mean of the four.
+GENERAL = [0.9736, 0.0, 0.0018, 0.0245, 0.0002]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm.common import read_documents, text_groups, text_key
-from roadwatch.llm.language_references import REFERENCES
+from roadwatch.llm.language_references import GENERAL, REFERENCES
 
 MIN_WORDS = 10
 WINDOW_WORDS = 5
@@ -36,9 +36,10 @@ CLASS_OF[0xC0:] = WIDE
 # Each language's common words and their places in its histogram.
 COMMON = {language: {w.encode(): i for i, w in enumerate(words)} for language, (_, words) in REFERENCES.items()}
 
-# A text is rejected if both distances are larger; the least words they need.
+# A text is rejected if both distances are larger, or the one by classes where its language has no reference; the least words they need.
 MAX_CLASS_DISTANCE = 0.14
 MAX_WORD_DISTANCE = 0.28
+MAX_GENERAL_DISTANCE = 0.18
 MIN_JUDGED_WORDS = 50
 
 
@@ -112,24 +113,36 @@ def numbers(values: list[float]) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])
 
 
+def any_script(classes: Column) -> Column:
+    """The histogram with white space and all letters as one class, as scripts differ in capitals and spaces."""
+    space, symbol, digit, stop, upper, lower, other, wide = (classes[i] for i in range(LATER))
+    return F.array(space + upper + lower + wide, symbol, digit, stop, other)
+
+
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang",
-                  max_class_distance: float = MAX_CLASS_DISTANCE, max_word_distance: float = MAX_WORD_DISTANCE) -> DataFrame:
+                  max_class_distance: float = MAX_CLASS_DISTANCE, max_word_distance: float = MAX_WORD_DISTANCE,
+                  max_general_distance: float = MAX_GENERAL_DISTANCE) -> DataFrame:
     """One row per input row: id, text_key, the counts, class_distance, word_distance, base_failed and kept.
 
     A text fails the fixed rules with under ten words, or with over a fifth
     of its words in repeated windows.  The distances are null, and reject
-    nothing, for texts under 50 words and languages without a reference.
+    nothing, for texts under 50 words.  Languages without a reference, and
+    texts without a language, are judged by character classes alone, with
+    letters of all scripts alike.
     """
     found = measures(docs, id_col, text_col, language_col)
     reference = F.try_element_at(F.create_map(*[x for language, (classes, words) in REFERENCES.items() for x in (
         F.lit(language), F.struct(numbers(classes).alias("classes"), numbers([*words.values(), 1 - sum(words.values())]).alias("common")))]), F.col("language"))
     enough, known = F.col("n_words") >= MIN_JUDGED_WORDS, F.col("language").isin(*REFERENCES)
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    by_class = F.when(known, divergence(shares(F.col("classes")), reference["classes"])).otherwise(
+        divergence(shares(any_script(F.col("classes"))), numbers(GENERAL)))
     judged = found.select(
-        "id", "text_key", *list(MEASURES)[:5], F.when(enough & known, divergence(shares(F.col("classes")), reference["classes"])).alias("class_distance"),
+        "id", "text_key", *list(MEASURES)[:5], F.when(enough, by_class).alias("class_distance"),
         F.when(enough & known, divergence(shares(F.col("common")), reference["common"])).alias("word_distance"),
         base_failed.alias("base_failed"))
-    strange = (F.col("class_distance") > max_class_distance) & (F.col("word_distance") > max_word_distance)
+    strange = F.when(F.col("word_distance").isNull(), F.col("class_distance") > max_general_distance).otherwise(
+        (F.col("class_distance") > max_class_distance) & (F.col("word_distance") > max_word_distance))
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False)))
 
 
