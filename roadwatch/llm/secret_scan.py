@@ -3,8 +3,9 @@
 Three fixed formats always count: assignments to a password-like name, cloud
 access ids, and long hexadecimal strings.  Other random-looking strings are
 candidates, decided by who holds them over the whole corpus: a value that
-turns up under several owners or in many repositories is an example that
-people copy; one that stays with its owner looks live and is reported too.
+turns up in different texts of three or more owners, or in many repositories,
+is an example that people copy; any other looks live and is reported too.
+Copies of one text count once, wherever they are.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ GENERIC = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+={0,2}+"
 KINDS = ["assign", "access", "hex", "generic"]
 MIN_ASSIGNED = 8
 MIN_DISTINCT_CHARS = 10
-MAX_OWNERS = 1
+MAX_OWNERS = 2
 MAX_REPOSITORIES = 3
 # A value may fill a large part of all rows; its rows meet its count in this many groups.
 SALTS = 32
@@ -72,7 +73,9 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     candidates = found.select("id", "text_key", "owner", "repository", F.explode(F.concat("base", "generic")).alias("span"))
     candidates = candidates.withColumn("value_hash", F.sha2(secret_value(F.col("span")), 256))
     # Each step merges inside the map tasks first, so a value copied everywhere arrives as few rows.
-    held = (candidates.groupBy("value_hash", "owner", "repository").agg(F.lit(1).alias("one"))
+    # Copies of a text count for the first of their owners only.
+    held = (candidates.groupBy("value_hash", "text_key").agg(F.min(F.struct("owner", "repository")).alias("home"))
+            .groupBy("value_hash", "home.owner", "home.repository").agg(F.lit(1).alias("one"))
             .groupBy("value_hash", "owner").agg(F.count("*").alias("repositories"))
             .groupBy("value_hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
     verdict = held.select("value_hash", ((F.col("owners") <= max_owners)
