@@ -1,7 +1,9 @@
 """Trips, passages and standstills: runs of successive reports of one vehicle.
 
 Reports are first merged per vehicle, place and second, so repeats cost
-nothing and even a shared vehicle id brings at most one row a second and road.
+nothing.  Runs are then found hour by hour and joined where they go on in the
+next hour, so no task sorts all reports of one vehicle id, which many
+unconfigured transponders may share.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadwatch.functions.time import hour_of
 from roadwatch.plans import params
 from roadwatch.schema import EASTBOUND
 from roadwatch.session import scratch_path
@@ -26,18 +29,32 @@ def number_runs(rows: DataFrame, keys: list[str], order: list[str], starts: Colu
         Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
 
 
-def split_at_gaps(rows: DataFrame, keys: list[str]) -> DataFrame:
-    before = F.lag("time").over(Window.partitionBy(*keys).orderBy("time"))
-    return number_runs(rows.withColumn("before", before), keys, ["time"], F.col("time") - F.col("before") > MAX_GAP_SECONDS)
+def split_at_gaps(rows: DataFrame, keys: list[str], start: str = "time", end: str = "time") -> DataFrame:
+    """Number the rows between gaps as ``run``; a difference beyond 64 bits is a gap too."""
+    before = F.lag(end).over(Window.partitionBy(*keys).orderBy(start))
+    gap = F.coalesce(F.try_subtract(F.col(start), F.col("before")) > MAX_GAP_SECONDS, F.col("before").isNotNull())
+    return number_runs(rows.withColumn("before", before), keys, [start], gap).drop("before")
+
+
+def merge_between_gaps(seconds: DataFrame, keys: list[str], merged: dict[str, Column]) -> DataFrame:
+    """One row for each stretch of time without a gap: ``enter_time``, ``exit_time`` and the ``merged`` columns.
+
+    ``merged`` gives a further column's value for rows that belong together;
+    it is taken for each hour first, and then over the hours.
+    """
+    parts = seconds.withColumns({"hour": hour_of("time"), "enter_time": F.col("time"), "exit_time": F.col("time")})
+    for group in ([*keys, "hour"], keys):
+        parts = split_at_gaps(parts, group, "enter_time", "exit_time").groupBy(*group, "run").agg(
+            *[value.alias(name) for name, value in merged.items()],
+            F.min("enter_time").alias("enter_time"), F.max("exit_time").alias("exit_time")).drop("run")
+    return parts
 
 
 def vehicle_trips(reports: DataFrame) -> DataFrame:
     """One row per trip: vid, xway, dir, enter_time, exit_time, entry_seg and exit_seg."""
     keys = ["vid", "xway", "dir"]
-    seconds = reports.groupBy(*keys, "time").agg(F.min("seg").alias("low"), F.max("seg").alias("high"))
-    return split_at_gaps(seconds, keys).groupBy(*keys, "run").agg(
-        F.min("time").alias("enter_time"), F.max("time").alias("exit_time"),
-        F.min_by("low", "time").alias("entry_seg"), F.max_by("high", "time").alias("exit_seg")).drop("run")
+    seconds = reports.groupBy(*keys, "time").agg(F.min("seg").alias("entry_seg"), F.max("seg").alias("exit_seg"))
+    return merge_between_gaps(seconds, keys, {"entry_seg": F.min_by("entry_seg", "enter_time"), "exit_seg": F.max_by("exit_seg", "exit_time")})
 
 
 def origin_destination(trips: DataFrame) -> DataFrame:
@@ -52,11 +69,11 @@ def section_speeds(reports: DataFrame, start_segment: int, end_segment: int, spe
     keys = ["vid", "xway"]
     rows = reports.where((F.col("dir") == EASTBOUND) & F.col("seg").between(start_segment, end_segment) & F.col("pos").isNotNull())
     seconds = rows.groupBy(*keys, "time").agg(
-        F.min("pos").alias("low"), F.max("pos").alias("high"),
+        F.min("pos").cast("long").alias("from"), F.max("pos").cast("long").alias("to"),
         F.max(F.col("seg") == start_segment).alias("first"), F.max(F.col("seg") == end_segment).alias("last"))
-    passages = split_at_gaps(seconds, keys).groupBy(*keys, "run").agg(
-        F.min("time").alias("enter_time"), F.max("time").alias("exit_time"), F.max("first").alias("first"), F.max("last").alias("last"),
-        (F.max_by("high", "time") - F.min_by("low", "time")).cast("long").alias("feet"))
+    passages = merge_between_gaps(seconds, keys, {
+        "from": F.min_by("from", "enter_time"), "to": F.max_by("to", "exit_time"), "first": F.max("first"), "last": F.max("last")})
+    passages = passages.withColumn("feet", F.col("to") - F.col("from"))
     seconds = F.col("exit_time") - F.col("enter_time")
     # 3600 seconds to the hour and 5280 feet to the mile, compared without rounding.
     return passages.where(F.col("first") & F.col("last") & (seconds > 0)).select(
@@ -64,14 +81,20 @@ def section_speeds(reports: DataFrame, start_segment: int, end_segment: int, spe
         (3600 * F.col("feet") > 5280 * speed_limit * seconds).alias("speeding"))
 
 
-def standstills(reports: DataFrame) -> DataFrame:
+def standstills(reports: DataFrame, place: list[str] = PLACE) -> DataFrame:
     """One row per standstill: vid, place, start_time and end_time of four or more successive reports from one place."""
-    rows = reports.where(F.col("pos").isNotNull()).select("vid", "time", *PLACE).distinct()
-    order = ["time", *PLACE]
-    here = F.struct(*PLACE)
-    rows = rows.withColumn("before", F.lag(here).over(Window.partitionBy("vid").orderBy(*order)))
-    return number_runs(rows, ["vid"], order, here != F.col("before")).groupBy("vid", *PLACE, "run").agg(
-        F.min("time").alias("start_time"), F.max("time").alias("end_time"), F.count("*").alias("n")).where(
+    rows = reports.dropna(subset=place).select("vid", "time", *place).distinct().withColumn("hour", hour_of("time"))
+    keys, order, here = ["vid", "hour"], ["time", *place], F.struct(*place)
+    rows = rows.withColumn("before", F.lag(here).over(Window.partitionBy(*keys).orderBy(*order)))
+    parts = number_runs(rows, keys, order, here != F.col("before")).groupBy(*keys, "run", *place).agg(
+        F.min("time").alias("start_time"), F.max("time").alias("end_time"), F.count("*").alias("n"))
+    # Of the short runs only an hour's first and last can belong to a longer one.
+    last = F.max("run").over(Window.partitionBy(*keys))
+    parts = parts.withColumn("last", last).where((F.col("n") >= MIN_STANDSTILL_REPORTS) | (F.col("run") == 0) | (F.col("run") == F.col("last")))
+    parts = parts.withColumn("before", F.lag(here).over(Window.partitionBy("vid").orderBy("hour", "run")))
+    goes_on = (F.col("run") == 0) & F.coalesce(here == F.col("before"), F.lit(False))
+    return number_runs(parts, ["vid"], ["hour", "run"], ~goes_on).groupBy("vid", *place, "run").agg(
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), F.sum("n").alias("n")).where(
         F.col("n") >= MIN_STANDSTILL_REPORTS).drop("run", "n")
 
 

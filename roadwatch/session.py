@@ -72,3 +72,14 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, purpose: str):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    For results that several branches read.  A stored table survives lost
+    executors, and its known size lets Spark choose joins by it.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
