@@ -9,7 +9,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("position_reports", "report_lines", "radar_settings", "segment_watches", "incident_reports")
+TABLES = ("position_reports", "report_lines", "radar_settings", "segment_watches", "incident_reports", "toll_reports",
+          "balance_requests")
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from roadwatch.plans import exit_lane, ingest, merge, quality, radar, segment_speed, summaries
+from roadwatch.plans import congestion, exit_lane, ingest, merge, quality, radar, segment_speed, summaries, tolls
 
 CASES = {
     "exit_lane_counts": (exit_lane.run_exit_lane_counts, exit_lane.EXIT_LANE_COUNTS_SQL),
@@ -43,6 +43,10 @@ CASES = {
     "report_line_rejects": (ingest.run_report_line_rejects, ingest.REPORT_LINE_REJECTS_SQL),
     "report_ingest": (ingest.run_report_ingest, ingest.REPORT_INGEST_SQL),
     "batch_quality_counts": (ingest.run_batch_quality_counts, ingest.BATCH_QUALITY_COUNTS_SQL),
+    "segment_tolls": (tolls.run_segment_tolls, tolls.SEGMENT_TOLLS_SQL),
+    "toll_accounts": (tolls.run_toll_accounts, tolls.TOLL_ACCOUNTS_SQL),
+    "accident_delays": (congestion.run_accident_delays, congestion.ACCIDENT_DELAYS_SQL),
+    "traffic_jams": (congestion.run_traffic_jams, congestion.TRAFFIC_JAMS_SQL),
     "late_report_audit": (ingest.run_late_report_audit, ingest.LATE_REPORT_AUDIT_SQL),
 }
 
@@ -54,7 +58,8 @@ def test_matches_duckdb(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("name", ["exit_lane_counts", "speed_radar", "segment_fastest_vehicle", "radar_fleet",
-                                  "decode_report_lines", "late_report_audit", "window_first_reports"])
+                                  "decode_report_lines", "late_report_audit", "window_first_reports", "segment_tolls",
+                                  "toll_accounts", "accident_delays", "traffic_jams"])
 def test_matches_duckdb_on_odd_rows(spark, name):
     from conftest import data_dir
     import os
