@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,12 +48,11 @@ def text_key(text: Column) -> Column:
 def text_groups(batches: Iterator[pa.RecordBatch], column: str, group_bytes: int = GROUP_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut Arrow batches into groups of bounded text size, with the texts as UTF-8 (null: empty)."""
     for batch in batches:
-        texts = batch.column(column).cast(pa.binary()).to_pylist()
+        column_text = batch.column(column).cast(pa.binary())
+        sizes = pc.fill_null(pc.binary_length(column_text), 0).to_pylist()
         start, size = 0, 0
-        for i, text in enumerate(texts):
-            if i > start and size + len(text or b"") > group_bytes:
-                yield batch.slice(start, i - start), [t or b"" for t in texts[start:i]]
+        for i, more in enumerate([*sizes, group_bytes + 1]):
+            if i > start and size + more > group_bytes:
+                yield batch.slice(start, i - start), [t or b"" for t in column_text.slice(start, i - start).to_pylist()]
                 start, size = i, 0
-            size += len(text or b"")
-        if start < len(texts):
-            yield batch.slice(start), [t or b"" for t in texts[start:]]
+            size += more

@@ -36,7 +36,9 @@ ENTRY = np.dtype([("id", "<i8"), ("tokens", "<i8"), ("word", "<i8")])
 NO_ID = np.iinfo(np.int64).min
 # Packed bytes after which a file is closed, and words remembered by one worker.
 FILE_BYTES = 16 << 20
-CACHE_WORDS = 200_000
+CACHE_WORDS = 60_000
+# Text worked on at a time, and words that the library encodes in one call.
+GROUP_BYTES, WORDS_IN_CALL = 1 << 20, 2048
 # Packed words that are read at a time.
 WORDS_AT_ONCE = 1 << 18
 
@@ -97,9 +99,11 @@ class WordEncoder:
             else:
                 found.append(self.recall(word))
         rest = [i for i, ids in enumerate(found) if ids is None]
-        encoded = self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)
-        for i, tokens in zip(rest, encoded):
-            found[i] = self.remember(words[i], array("I", tokens.ids).tobytes())
+        for first in range(0, len(rest), WORDS_IN_CALL):
+            some = rest[first:first + WORDS_IN_CALL]
+            encoded = self.tokenizer.encode_batch_fast([words[i] for i in some], add_special_tokens=False)
+            for i, tokens in zip(some, encoded):
+                found[i] = self.remember(words[i], array("I", tokens.ids).tobytes())
         return found
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
@@ -128,7 +132,7 @@ def packed_tokens(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: s
     """id, tokens (their number) and words (packed ids with the end id last) for every row."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer_path)
-        for rows, texts in text_groups(batches, "text"):
+        for rows, texts in text_groups(batches, "text", GROUP_BYTES):
             ids = [np.append(i, end_id).astype(np.uint64) for i in words.encode(texts)]
             packed = [p.tobytes() for p in pack(ids)]
             yield pa.RecordBatch.from_arrays(
