@@ -32,9 +32,11 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
 # Stands for the end of a word while matching; no symbol of the model is white space.
 END = "\n"
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 3 << 20
 # Arcs in one worker's transition table; beyond that it starts afresh.
 TABLE_ARCS = 300_000
+# Pieces that one worker remembers; words differ in capitals and punctuation more than in their pieces.
+KNOWN_PIECES = 150_000
 # The symbol that stands for each byte: itself where it is printable, else the next free one after the bytes.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 SYMBOLS = {b: chr(b) for b in PRINTABLE}
@@ -148,6 +150,7 @@ class WordCoder:
         self.automaton = MergeAutomaton(model["vocab"], [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]])
         tokenizer = Tokenizer.from_file(path)
         self.normalize, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self.piece_ids = lru_cache(KNOWN_PIECES)(lambda piece: np.array(self.automaton.encode(piece + END), "<u4").tobytes())
         self.table = WordTable(lambda words: [self.word_ids(word) for word in words])
         labels = {i: token.encode() + b" " for token, i in model["vocab"].items()}
         self.lengths = np.array([len(labels.get(i, b"")) for i in range(max(labels) + 1)], np.int64)
@@ -164,8 +167,7 @@ class WordCoder:
         return [piece for piece, _ in self.split(self.normalize(word))]
 
     def word_ids(self, word: str) -> bytes:
-        ids = [i for piece in self.pieces(word) for i in self.automaton.encode(piece + END)]
-        return np.array(ids, "<u4").tobytes()
+        return b"".join([self.piece_ids(piece) for piece in self.pieces(word)])
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The labels of the tokens, with a space between them."""

@@ -36,9 +36,9 @@ ENTRY = np.dtype([("id", "<i8"), ("tokens", "<i8"), ("word", "<i8")])
 NO_ID = np.iinfo(np.int64).min
 # Packed bytes after which a file is closed, and words remembered by one worker.
 FILE_BYTES = 16 << 20
-CACHE_WORDS = 60_000
+CACHE_WORDS = 120_000
 # Text worked on at a time, and words that the library encodes in one call.
-GROUP_BYTES, WORDS_IN_CALL = 1 << 20, 2048
+GROUP_BYTES, WORDS_IN_CALL = 3 << 20, 2048
 # Packed words that are read at a time.
 WORDS_AT_ONCE = 1 << 18
 
