@@ -50,31 +50,32 @@ class MergeAutomaton:
     """``vocabulary`` gives each token's id, ``merges`` the joined pairs in order of rank."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
-        ids = {token.removesuffix(WORD_END) + END if token.endswith(WORD_END) else token: i for token, i in vocabulary.items()}
         size = max(vocabulary.values()) + 1
+        # Per token: the number of the gadget that made it (0: a single character) and its two parts.
+        self.born, self.left, self.right = [0] * size, [0] * size, [0] * size
+        self.lost: dict[tuple[int, int], int] = {}
+        self.table: dict[int, bool] = {}
+        unused: set[int] = set()
+        for number, (a, b) in enumerate(merges, 1):
+            parts, joined = (vocabulary[a], vocabulary[b]), vocabulary[a + b]
+            self.born[joined], self.left[joined], self.right[joined] = number, *parts
+            if unused.isdisjoint(parts) and self.has_arc(*parts, number):
+                self.lost[parts] = number
+            else:
+                unused.add(joined)  # the parts never meet, so no arc gets this label
         # For every beginning of a token, the longest token that it holds; and for every token the next shorter one.
         self.match: dict[str, int] = {}
         self.length, self.shorter = [0] * size, [-1] * size
+        ids = {token.removesuffix(WORD_END) + END if token.endswith(WORD_END) else token: i for token, i in vocabulary.items() if i not in unused}
         for token in sorted(ids, key=len):
             held = -1
             for end in range(1, len(token)):
                 held = self.match.setdefault(token[:end], held)
             i = self.match[token] = ids[token]
             self.length[i], self.shorter[i] = len(token), held
-        # Per token: the number of the gadget that made it (0: a single character) and its two parts.
-        self.born, self.left, self.right = [0] * size, [0] * size, [0] * size
-        self.lost: dict[tuple[int, int], int] = {}
-        for number, (a, b) in enumerate(merges, 1):
-            self.add_gadget(number, vocabulary[a], vocabulary[b], vocabulary[a + b])
-        self.table: dict[int, bool] = {}
-
-    def add_gadget(self, number: int, a: int, b: int, joined: int) -> None:
-        self.lost[a, b] = number
-        self.born[joined], self.left[joined], self.right[joined] = number, a, b
 
-    def has_arc(self, token: int, following: int) -> bool:
-        """Whether ``following`` leaves the state after ``token``."""
-        before = len(self.born) + 1  # gadgets up to here, without it, count
+    def has_arc(self, token: int, following: int, before: int) -> bool:
+        """Whether ``following`` leaves the state after ``token`` when the gadgets below number ``before`` are in place."""
         while True:
             if self.lost.get((token, following), before) < before:
                 return False
@@ -90,7 +91,7 @@ class MergeAutomaton:
         """Resolve an arc and enter it in the transition table."""
         if len(self.table) >= TABLE_ARCS:
             self.table.clear()
-        found = self.table[token << 32 | following] = self.has_arc(token, following)
+        found = self.table[token << 32 | following] = self.has_arc(token, following, len(self.born) + 1)
         return found
 
     def longest(self, text: str, at: int) -> int:

@@ -26,6 +26,8 @@ from roadwatch.sources.tables import read_table
 ARCHIVE_BYTES = 16 << 20
 EPOCH = datetime(1970, 1, 1)
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Capture times are kept from 1970 to 9999, the years that a WARC date can hold.
+LATEST_TIME = 253402300799
 # The index of one capture.
 CAPTURE = "archive string, seq long, url_key string, time long, id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, offset long"
 NAMES = [c.split()[0] for c in CAPTURE.split(", ")]
@@ -65,11 +67,12 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     and the others refer to it; rows that share that id all keep it, and rows
     without an id always keep theirs.  Null payloads are empty ones.  ``time``
     is the capture time in seconds since 1970; without it, captures are timed
-    a second apart in order of their ids.
+    a second apart in order of their ids.  Times outside the years 1970 to
+    9999 become the nearest one inside.
     """
     row_id = F.col(id_col).cast("long")
     rows = pages.select(row_id.alias("id"), F.col(url_col).alias("url"),
-                        F.coalesce(time if time is not None else row_id, F.lit(0)).cast("long").alias("time"),
+                        F.least(F.greatest(F.coalesce(time if time is not None else row_id, F.lit(0)).cast("long"), F.lit(0)), F.lit(LATEST_TIME)).alias("time"),
                         F.coalesce(F.col(payload_col), F.lit("")).alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
     repeated = rows.groupBy("digest").agg(F.max("id").alias("original"), F.count("*").alias("n")).where("n > 1")
