@@ -9,7 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.session import scratch_path
 from roadwatch.sources.tables import read_table
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -23,17 +22,6 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back.
-
-    For results that several branches read.  A stored table survives lost
-    executors, and its known size lets Spark choose joins by it.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; other capitals keep their form."""
     only_ascii = F.length(text) == F.octet_length(text)

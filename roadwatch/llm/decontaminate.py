@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.common import ascii_lower, read_documents, stored, text_key
+from roadwatch.llm.common import ascii_lower, read_documents, text_key
+from roadwatch.session import stored
 from roadwatch.sources.tables import read_table
 
 WINDOW_WORDS = 10

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.common import read_documents, stored, text_key
+from roadwatch.llm.common import read_documents, text_key
 from roadwatch.llm.spans import count_kind, find_spans, listed, ordered, overlaps, replace_spans
+from roadwatch.session import stored
 
 VALUE = r"[A-Za-z0-9+/_.=-]"
 # The look-ahead only speeds up the search for one of the names.

@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.common import read_documents, stored, text_groups
-from roadwatch.llm.components import connected_components
+from roadwatch.llm.common import read_documents, text_groups
+from roadwatch.operators.components import connected_components
+from roadwatch.session import stored
 
 BITS = 64
 SEED = 42
@@ -139,14 +140,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """Keep the row with the smallest id of each group of near-duplicates, with all its columns.
+    """Keep one row of each group of near-duplicates, with all its columns.
 
-    Of rows that repeat an id, all or none stay; a row without an id stays
-    only if its whole group has none.
+    That is the row with the smallest id.  A row without an id stays only if
+    its whole group has none; of rows that share the smallest id one stays.
     """
-    kept = near_duplicates(docs, id_col, text_col, **options).where(F.col("id").eqNullSafe(F.col("component")))
-    kept = kept.select(F.col("id").alias("kept_id")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept.kept_id), "left_semi")
+    row = "row_" + "_".join(docs.columns)  # no column has this name
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(numbered, row, text_col, **options).select(F.col("id").alias(row), "component")
+    first = F.min(F.struct(F.col("given").isNull().alias("unnamed"), "given", row)).alias("first")
+    kept = groups.join(numbered.select(row, F.col(id_col).alias("given")), row).groupBy("component").agg(first)
+    return numbered.join(kept.select(F.col(f"first.{row}").alias(row)), row, "left_semi").drop(row)
 
 
 def run_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

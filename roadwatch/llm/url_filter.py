@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.common import UPPER, LOWER, stored
+from roadwatch.llm.common import UPPER, LOWER
+from roadwatch.session import stored
 from roadwatch.sources.tables import read_table
 
 # Bits per key and hashes of each level; about one unlisted key in 50 passes a level.
