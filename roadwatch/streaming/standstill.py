@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,20 +26,28 @@ STATE_SCHEMA = "time bigint, since bigint, reports bigint, xway int, lane int, d
 
 
 def _vehicle_alerts(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    latest, since, reports, *place = state.get if state.exists else (None, None, 0)
-    alerts = []
-    for row in pd.concat(list(frames)).sort_values("arrival_seq").itertuples(index=False):
-        if latest is not None and row.time <= latest:
-            continue  # repeated, or overtaken by a later one
-        latest = row.time
-        here = [getattr(row, column) for column in PLACE]
-        if here != place:
-            place, since, reports = here, row.time, 0
-        reports += 1
-        if reports == MIN_STANDSTILL_REPORTS:
-            alerts.append(row._asdict() | {"since": since})
-    state.update(tuple(int(value) for value in (latest, since, reports, *place)))
-    yield pd.DataFrame(alerts, columns=ALERT_COLUMNS)
+    latest, since, reports, *place = state.get if state.exists else (None, 0, 0)
+    rows = pd.concat(list(frames)).sort_values("arrival_seq")
+    time = rows["time"].to_numpy()
+    earlier = np.maximum.accumulate(time if latest is None else np.append(latest, time[:-1]))
+    if latest is None:
+        counted = np.append(True, time[1:] > earlier[:-1])
+    else:
+        counted = time > earlier  # others are repeated, or overtaken by a later one
+    rows, time = rows[counted], time[counted]
+    if len(rows):
+        places = rows[PLACE].to_numpy()
+        before = np.vstack(([place or places[0]], places[:-1]))
+        moved = np.any(places != before, axis=1)
+        moved[0] |= not place
+        # Where each report's run began; the first run may go on from earlier micro-batches.
+        begin = np.maximum.accumulate(np.where(moved, np.arange(len(rows)), 0))
+        goes_on = np.cumsum(moved) == 0
+        number = np.arange(len(rows)) - begin + 1 + np.where(goes_on, reports, 0)
+        began = np.where(goes_on, since, time[begin])
+        state.update(tuple(int(value) for value in (time[-1], began[-1], number[-1], *places[-1])))
+        fourth = number == MIN_STANDSTILL_REPORTS
+        yield rows[fourth].assign(since=began[fourth])[ALERT_COLUMNS]
 
 
 def stopped_vehicle_alerts(reports: DataFrame) -> DataFrame:
