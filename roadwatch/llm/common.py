@@ -16,6 +16,8 @@ LOWER = UPPER.lower()
 
 # Rows handed to a Python worker are worked through in groups of about this many bytes of text.
 GROUP_BYTES = 4 << 20
+# A key with more than one in so many rows is joined without a shuffle.
+HOT_SHARE = 1000
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +46,16 @@ def text_groups(batches: Iterator[pa.RecordBatch], column: str, group_bytes: int
                 yield batch.slice(start, i - start), [t or b"" for t in column_text.slice(start, i - start).to_pylist()]
                 start, size = i, 0
             size += more
+
+
+def join_counted(rows: DataFrame, names: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with one row of ``names`` per key, where some keys may hold much of ``rows``.
+
+    ``names`` has a column n, how many rows hold the key.  Keys with over a
+    thousandth of all rows, so fewer than a thousand keys, are joined where
+    their rows lie; the others are shuffled.  ``n`` is left out of the result.
+    """
+    total = names.agg(F.sum("n")).first()[0] or 0
+    often = F.broadcast(names.where(F.col("n") * HOT_SHARE > total).drop("n"))
+    seldom = names.where(F.col("n") * HOT_SHARE <= total).drop("n")
+    return rows.join(often, key).unionByName(rows.join(often.select(key), key, "left_anti").join(seldom, key))

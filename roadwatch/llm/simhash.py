@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.common import read_documents, text_groups
+from roadwatch.llm.common import join_counted, read_documents, text_groups
 from roadwatch.operators.components import connected_components
 from roadwatch.session import stored
 
@@ -118,7 +118,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ids are null.
     """
     found = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    nodes = found.groupBy("fingerprint").agg(F.min("id").alias("least_id"))
+    nodes = found.groupBy("fingerprint").agg(F.min("id").alias("least_id"), F.count("*").alias("n"))
     # Fingerprints equal in all but ``distance`` neighbouring bits link for certain.  Each such group is tied to
     # its smallest member, so a crowd of like texts needs no pairs.
     width = max(distance, 1)
@@ -130,13 +130,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tied = crowd.join(first, "crowd").select("first", "fingerprint")
     grouped = connected_components(tied, "simhash-crowds")
     nodes = stored(nodes.join(grouped, nodes.fingerprint == grouped.node, "left").select(
-        "fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("group")), "simhash-groups")
+        "fingerprint", "least_id", "n", F.coalesce("component", "fingerprint").alias("group")), "simhash-groups")
     merged = connected_components(near_links(nodes, distance, segments), "simhash-links")
-    named = nodes.join(merged, nodes.group == merged.node, "left").select(
-        "fingerprint", "least_id", F.coalesce("component", "group").alias("group"))
-    named = named.join(named.groupBy("group").agg(F.min("least_id").alias("component")), "group")
-    return found.join(stored(named.select("fingerprint", "component"), "simhash-names"), "fingerprint").select(
-        "id", "fingerprint", "component")
+    named = stored(nodes.join(merged, nodes.group == merged.node, "left").select(
+        "fingerprint", "least_id", "n", F.coalesce("component", "group").alias("group")), "simhash-merged")
+    # A group may hold a third of all fingerprints, and a fingerprint a third of all rows.
+    names = stored(named.groupBy("group").agg(F.min("least_id").alias("component"), F.count("*").alias("n")), "simhash-components")
+    named = stored(join_counted(named.select("group", "fingerprint", F.col("n").alias("times")), names, "group").select(
+        "fingerprint", "component", F.col("times").alias("n")), "simhash-names")
+    return join_counted(found, named, "fingerprint").select("id", "fingerprint", "component")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
