@@ -10,7 +10,6 @@ needs no join: the filters are as small as the list, not the corpus.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +21,8 @@ from roadwatch.sources.tables import read_table
 # Bits per key and hashes of each level; about one unlisted key in 50 passes a level.
 BITS_PER_KEY = 8
 HASHES = 5
-# Filters are sent to every task; a longer list must be applied in parts.
-MAX_FILTER_BYTES = 64 << 20
+# Filters are sent to every task; a list with more keys than this is applied in parts, one after the other.
+MAX_PART_KEYS = 2 << 20
 MAX_LEVELS = 64
 
 # (host, path, verdict)
@@ -42,13 +41,18 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)\A.*?://[^/?#]*([^?#]*)", 1)
 
 
-def url_keys(host: Column, path: Column) -> Column:
-    """All keys under which a URL may be listed: each domain above it with each folder of its path, longest first."""
-    labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    parts = F.split(path, "/")
-    folders = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/")))
-    keys = F.flatten(F.transform(domains, lambda d: F.transform(folders, lambda f: F.struct(
+def url_keys(host: Column, path: Column, labels: int, folders: int) -> Column:
+    """The keys under which a URL may be listed: each domain above it with each folder of its path, longest first.
+
+    No listed host has more than ``labels`` labels and no listed path more
+    than ``folders`` slashes, so longer keys are not built.
+    """
+    names = F.split(host, r"\.")
+    domains = F.transform(F.sequence(F.lit(1), F.least(F.size(names), F.lit(labels))),
+                          lambda i: F.array_join(F.slice(names, F.size(names) - i + 1, i), "."))
+    parts = F.split(path, "/", folders + 1)
+    starts = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: F.concat(F.array_join(F.slice(parts, F.lit(1), i), "/"), F.lit("/")))
+    keys = F.flatten(F.transform(domains, lambda d: F.transform(starts, lambda f: F.struct(
         (-F.length(d) - F.length(f)).alias("order"), (-F.length(d)).alias("host_order"), F.concat(d, f).alias("key")))))
     keys = F.transform(F.array_sort(keys), lambda k: k["key"])
     return F.when((host != "") & path.startswith("/"), keys).otherwise(F.array().cast("array<string>"))
@@ -61,24 +65,28 @@ def positions(key: Column, bits: int, level: int) -> list[Column]:
 
 
 class BloomLevel:
-    """One filter, held as 64-bit words."""
+    """One filter, held as a single binary value with seven bits in each byte, so that each byte is an ASCII sign."""
 
     def __init__(self, keys: DataFrame, count: int, level: int):
         self.level = level
-        self.bits = 64 * math.ceil(max(count, 1) * BITS_PER_KEY / 64)
-        if self.bits // 8 > MAX_FILTER_BYTES:
-            raise ValueError(f"{count} listed keys need a filter over {MAX_FILTER_BYTES} bytes; apply the list in parts")
+        words = math.ceil(max(count, 1) * BITS_PER_KEY / 56)
+        self.bits = 56 * words
         bit = keys.select(F.explode(F.array(*positions(F.col("key"), self.bits, level))).alias("bit"))
-        words = bit.groupBy(F.expr("cast(bit div 64 as int)").alias("word")).agg(
-            F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits"))
-        held = {row.word: row.bits for row in words.collect()}  # at most MAX_FILTER_BYTES
-        self.words = [held.get(i, 0) for i in range(self.bits // 64)]
+        held = bit.groupBy(F.expr("cast(bit div 56 as int)").alias("word")).agg(
+            F.bit_or(F.expr("shiftleft(1L, cast(bit % 56 div 7 * 8 + bit % 7 as int))")).alias("bits"))
+        data = bytearray(8 * words)
+        for row in held.collect():  # one row for seven keys, of MAX_PART_KEYS at most
+            data[8 * row.word:8 * row.word + 8] = row.bits.to_bytes(8, "little")
+        self.data = bytes(data)
 
     def holds(self, key: Column) -> Column:
-        words = F.lit(self.words) if len(self.words) > 1 else F.array(F.lit(self.words[0]))
-        found = [F.getbit(F.element_at(words, (F.floor(p / 64) + 1).cast("int")), (p % 64).cast("int")) == 1
-                 for p in positions(key, self.bits, self.level)]
-        return reduce(lambda a, b: a & b, found)
+        data = F.lit(self.data)
+
+        def is_set(at: Column) -> Column:
+            sign = F.substring(data, (F.floor(at / 7) + 1).cast("int"), F.lit(1)).cast("string")
+            return F.getbit(F.ascii(sign), (at % 7).cast("int")) == 1
+
+        return F.forall(F.array(*positions(key, self.bits, self.level)), is_set)
 
 
 class FilterCascade:
@@ -105,31 +113,45 @@ class FilterCascade:
         return listed
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", default: str = "allow") -> DataFrame:
+def filter_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", default: str = "allow",
+                part_keys: int = MAX_PART_KEYS) -> DataFrame:
     """One row per input row: id, host, path, rule and verdict.
 
     ``rules`` has host, path (ending in a slash) and verdict (allow or
     block).  A rule fits its host and all hosts below it, for paths that start
     with its path; the longest host and path wins, then the longest host.
     Without a fitting rule, ``rule`` is null and the verdict is ``default``.
-    URLs that are null or have no ``://`` fit no rule.
+    URLs that are null or have no ``://`` fit no rule.  Each ``part_keys``
+    rules that occur take one pass over the pages.
     """
     if rules.where("host is null or path is null or not startswith(path, '/') or not endswith(path, '/')"
                    " or verdict is null or verdict not in ('allow', 'block')").limit(1).count():
         raise ValueError("each rule needs a host, a path from slash to slash, and allow or block")
-    url = F.col(url_col)
-    parts = pages.select(F.col(id_col).alias("id"), url_host(url).alias("host"), url_path(url).alias("path"))
-    parts = parts.withColumn("keys", url_keys(F.col("host"), F.col("path")))
-    universe = stored(parts.select(F.explode("keys").alias("key")).distinct(), "url-keys")
-    keyed = rules.select(F.concat("host", "path").alias("key"), "verdict")
+    keyed = stored(rules.select(F.concat("host", "path").alias("key"), "host", "path", "verdict"), "url-rules")
     if keyed.groupBy("key").agg(F.count_distinct("verdict").alias("n")).where("n > 1").limit(1).count():
         raise ValueError("a rule is both allow and block")
-    listed = FilterCascade(keyed.select("key").distinct(), universe)
-    blocked = FilterCascade(keyed.where("verdict = 'block'").select("key").distinct(), universe)
-    rule = F.get(F.filter("keys", listed.holds), F.lit(0))
-    judged = parts.select("id", "host", "path", rule.alias("rule"))
-    return judged.withColumn("verdict", F.when(F.col("rule").isNull(), F.lit(default)).when(
-        blocked.holds(F.col("rule")), F.lit("block")).otherwise(F.lit("allow")))
+    labels, folders = keyed.agg(F.max(F.size(F.split("host", r"\."))), F.max(F.size(F.split("path", "/")) - 1)).first()
+    keys = url_keys(F.col("host"), F.col("path"), labels or 1, folders or 1)
+    url = F.col(url_col)
+    judged = pages.select(F.col(id_col).alias("id"), url_host(url).alias("host"), url_path(url).alias("path"),
+                          F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
+    universe = stored(judged.select(F.explode(keys).alias("key")).distinct(), "url-keys")
+    # Rules that fit no page need no place in a filter.
+    keyed = stored(keyed.select("key", "verdict").distinct().join(universe, "key", "left_semi"), "url-rules")
+    parts = max(1, math.ceil(keyed.count() / part_keys))
+    for part in range(parts):
+        some = keyed.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part)
+        listed = FilterCascade(some.select("key"), universe)
+        blocked = FilterCascade(some.where("verdict = 'block'").select("key"), universe)
+        found = judged.withColumn("keys", keys).withColumn("found", F.get(F.filter("keys", listed.holds), F.lit(0)))
+        # Keys come longest first, and earlier parts may have found a longer one.
+        better = F.col("found").isNotNull() & (F.col("rule").isNull() | (F.array_position("keys", F.col("found")) < F.array_position("keys", F.col("rule"))))
+        verdict = F.when(blocked.holds(F.col("found")), F.lit("block")).otherwise(F.lit("allow"))
+        judged = found.select("id", "host", "path", F.when(better, F.col("found")).otherwise(F.col("rule")).alias("rule"),
+                              F.when(better, verdict).otherwise(F.col("verdict")).alias("verdict"))
+        if part < parts - 1:
+            judged = stored(judged, "judged-urls")
+    return judged
 
 
 def run_url_filter(spark: SparkSession, folder: str) -> DataFrame:
