@@ -105,7 +105,23 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE, segments: int =
     pair = ((F.col("x.start") == F.col("y.start")) & (F.col("x.key") == F.col("y.key"))
             & (F.col("x.group") < F.col("y.group")))
     near = reduce(lambda p, q: p & q, chain, pair) & (F.bit_count(differing) <= distance)
-    return keyed.alias("x").join(keyed.alias("y"), near).select(F.col("x.group").alias("a"), F.col("y.group").alias("b"))
+    # Spark takes the exploded rows to be as small as the table they come from, and would broadcast them.
+    return keyed.alias("x").join(keyed.alias("y").hint("merge"), near).select(F.col("x.group").alias("a"), F.col("y.group").alias("b"))
+
+
+def crowd_links(nodes: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
+    """Pairs (first, fingerprint) that tie fingerprints equal in all but ``distance`` neighbouring bits to the smallest of them.
+
+    They link for certain, so a crowd of like texts needs no pairs.
+    """
+    width = max(distance, 1)
+    rest = [F.struct(F.lit(at).alias("at"), F.col("fingerprint").bitwiseAND(~((1 << at + width) - (1 << at)) if at + width < BITS
+                                                                           else (1 << at) - 1).alias("rest"))
+            for at in range(0, BITS, width)]
+    crowd = nodes.select("fingerprint", F.explode(F.array(*rest)).alias("crowd"))
+    first = crowd.groupBy("crowd").agg(F.min("fingerprint").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # At most 2 ** width rows share a crowd, and all fingerprints have many: too many rows to broadcast.
+    return crowd.join(first.hint("merge"), "crowd").select("first", "fingerprint")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
@@ -119,16 +135,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     found = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     nodes = found.groupBy("fingerprint").agg(F.min("id").alias("least_id"), F.count("*").alias("n"))
-    # Fingerprints equal in all but ``distance`` neighbouring bits link for certain.  Each such group is tied to
-    # its smallest member, so a crowd of like texts needs no pairs.
-    width = max(distance, 1)
-    rest = [F.struct(F.lit(at).alias("at"), F.col("fingerprint").bitwiseAND(~((1 << at + width) - (1 << at)) if at + width < BITS
-                                                                           else (1 << at) - 1).alias("rest"))
-            for at in range(0, BITS, width)]
-    crowd = nodes.select("fingerprint", F.explode(F.array(*rest)).alias("crowd"))
-    first = crowd.groupBy("crowd").agg(F.min("fingerprint").alias("first"), F.count("*").alias("n")).where("n > 1")
-    tied = crowd.join(first, "crowd").select("first", "fingerprint")
-    grouped = connected_components(tied, "simhash-crowds")
+    grouped = connected_components(crowd_links(nodes, distance), "simhash-crowds")
     nodes = stored(nodes.join(grouped, nodes.fingerprint == grouped.node, "left").select(
         "fingerprint", "least_id", "n", F.coalesce("component", "fingerprint").alias("group")), "simhash-groups")
     merged = connected_components(near_links(nodes, distance, segments), "simhash-links")

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from roadwatch.llm import decontaminate, url_filter
+from roadwatch.llm import decontaminate, simhash, url_filter
 from roadwatch.llm.common import join_counted
 
 
@@ -83,3 +83,13 @@ def test_frequent_and_rare_keys_join_alike(spark):
     got = join_counted(rows, names, "k")
     assert got.columns == ["k", "id", "name"]
     assert got.count() == 6000 and got.where("name != k * 2").count() == 0
+
+
+def joins(frame):
+    return re.findall(r"\w+Join", frame._jdf.queryExecution().executedPlan().toString())
+
+
+def test_exploded_fingerprints_are_not_broadcast(spark):
+    nodes = spark.range(1000).select((F.col("id") * 16).alias("fingerprint"), F.col("id").alias("group"))
+    for links in (simhash.crowd_links(nodes), simhash.near_links(nodes)):
+        assert set(joins(links)) == {"SortMergeJoin"}
