@@ -57,5 +57,5 @@ def join_counted(rows: DataFrame, names: DataFrame, key: str) -> DataFrame:
     """
     total = names.agg(F.sum("n")).first()[0] or 0
     often = F.broadcast(names.where(F.col("n") * HOT_SHARE > total).drop("n"))
-    seldom = names.where(F.col("n") * HOT_SHARE <= total).drop("n")
+    seldom = names.where(F.col("n") * HOT_SHARE <= total).drop("n").hint("merge")
     return rows.join(often, key).unionByName(rows.join(often.select(key), key, "left_anti").join(seldom, key))

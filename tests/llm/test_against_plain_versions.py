@@ -89,6 +89,11 @@ def joins(frame):
     return re.findall(r"\w+Join", frame._jdf.queryExecution().executedPlan().toString())
 
 
+def test_rare_keys_are_shuffled(spark):
+    names = spark.range(5000).select(F.col("id").alias("k"), F.lit(1).alias("n"))
+    assert "SortMergeJoin" in joins(join_counted(names.select("k"), names, "k"))
+
+
 def test_exploded_fingerprints_are_not_broadcast(spark):
     nodes = spark.range(1000).select((F.col("id") * 16).alias("fingerprint"), F.col("id").alias("group"))
     for links in (simhash.crowd_links(nodes), simhash.near_links(nodes)):
