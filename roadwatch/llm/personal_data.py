@@ -37,8 +37,6 @@ KINDS = ["email", "ip", "card", "phone", "number", "written"]
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 CONTEXT_CHARS = 12
 
-# At most so many candidates are used for training, half of them of either class, chosen by hash; every candidate is scored.
-TRAINING_ROWS = 20_000
 TREES, DEPTH, STEP = 12, 5, 0.3
 MIN_PRECISION = 0.98
 FEATURES = ["n_digits", "n_groups", "longest_group", "shortest_group", "last_group", "n_dots", "n_brackets", "n_hyphens", "n_spaces", "n_letters", "in_word", "after_sign",
@@ -88,20 +86,22 @@ def candidate_features(span: Column, before: Column, after: Column) -> list[Colu
 
 
 def training_examples(rows: DataFrame) -> DataFrame:
-    """Features, label and weight of a bounded number of the corpus's examples of either class, and of the labelled shapes.
+    """Features, label and weight of all the corpus's examples of either class, and of the labelled shapes.
 
-    Within a class the corpus and the shapes weigh the same, and both classes
-    do, so neither a small nor a one-sided corpus unlearns the shapes.
+    Examples with the same features are one row that weighs as much as they
+    do; a quarter of all examples, by hash, is ``held_out``.  Within a class
+    the corpus and the shapes weigh the same, and both classes do, so neither a
+    small nor a one-sided corpus unlearns the shapes.
     """
-    known = rows.select(*FEATURES, F.col("base").cast("double").alias("label"), F.lit("corpus").alias("origin"), F.xxhash64("span", "id").alias("order"),
-                        "base", "broken")
-    chosen = [known.where(c).orderBy("order").limit(TRAINING_ROWS // 2).drop("base", "broken") for c in ("base", "broken")]
+    held_out = lambda *cols: (F.pmod(F.xxhash64(*cols), F.lit(4)) == 0).alias("held_out")
+    known = rows.where("base or broken").select(*FEATURES, F.col("base").cast("double").alias("label"), F.lit("corpus").alias("origin"),
+                                                held_out("span", "id"))
     shapes = labelled_shapes(rows.sparkSession).select(
         *candidate_features(F.struct("value"), F.col("before"), F.col("after")), "label", F.lit("shapes").alias("origin"),
-        F.xxhash64("value", "before").alias("order"))
-    examples = stored(chosen[0].union(chosen[1]).union(shapes), "pii-training")
-    sizes = examples.groupBy("label", "origin").agg((F.lit(1000.0) / F.count("*")).alias("weight"))
-    return examples.join(F.broadcast(sizes), ["label", "origin"])
+        held_out("value", "before"))
+    examples = stored(known.union(shapes).groupBy(*FEATURES, "label", "origin", "held_out").agg(F.count("*").alias("n")), "pii-training")
+    sizes = examples.groupBy("label", "origin").agg((F.lit(1000.0) / F.sum("n")).alias("each"))
+    return examples.join(F.broadcast(sizes), ["label", "origin"]).withColumn("weight", F.col("n") * F.col("each")).drop("n", "each")
 
 
 def score_candidates(candidates: DataFrame) -> DataFrame:
@@ -112,11 +112,10 @@ def score_candidates(candidates: DataFrame) -> DataFrame:
     """
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     known = vectors.transform(training_examples(candidates))
-    held_out = F.pmod("order", F.lit(4)) == 0
-    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=STEP, weightCol="weight", seed=1).fit(known.where(~held_out))
+    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=STEP, weightCol="weight", seed=1).fit(known.where("not held_out"))
     chance = vector_to_array("probability")[1]
     # Calibration: the lowest score, one half at least, from which on enough of the held-out examples are right.
-    bins = trees.transform(known.where(held_out)).groupBy(F.floor(chance * 100).alias("bin")).agg(
+    bins = trees.transform(known.where("held_out")).groupBy(F.floor(chance * 100).alias("bin")).agg(
         F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).where("bin >= 50").orderBy(F.desc("bin")).collect()
     threshold, right, n = 1.0, 0.0, 0.0
     for row in bins:  # at most 51

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from roadwatch.llm import decontaminate, simhash, url_filter
+from roadwatch.llm import decontaminate, personal_data, simhash, url_filter
 from roadwatch.llm.common import join_counted
 
 
@@ -98,3 +98,12 @@ def test_exploded_fingerprints_are_not_broadcast(spark):
     nodes = spark.range(1000).select((F.col("id") * 16).alias("fingerprint"), F.col("id").alias("group"))
     for links in (simhash.crowd_links(nodes), simhash.near_links(nodes)):
         assert set(joins(links)) == {"SortMergeJoin"}
+
+
+def test_number_trees_learn_from_every_example(spark):
+    rows = spark.range(30000).select(
+        "id", F.lit("x").alias("span"), (F.col("id") % 2 == 0).alias("base"), (F.col("id") % 2 == 1).alias("broken"),
+        *[(F.col("id") if name == "n_digits" else F.lit(1)).cast("double").alias(name) for name in personal_data.FEATURES])
+    examples = personal_data.training_examples(rows.union(rows)).where("origin = 'corpus'")
+    assert examples.select("n_digits").distinct().count() == 30000
+    assert {r.label: round(r.total) for r in examples.groupBy("label").agg(F.sum("weight").alias("total")).collect()} == {0.0: 1000, 1.0: 1000}
